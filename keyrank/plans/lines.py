@@ -19,7 +19,7 @@ TRIPLE_LINES = "triple_lines"
 
 # Shared DuckDB fragments: a valid number field, and the classified lines.
 _NUM = "regexp_full_match({f}, '[+-]?[0-9]+') AND try_cast({f} AS INTEGER) IS NOT NULL"
-_SERIES_CLASSIFIED = f"""
+SERIES_LINES_CLASSIFIED_CTE = f"""
 WITH s AS (SELECT line_id, file_name, line, string_split(line, ',') AS f FROM series_lines),
 c AS (SELECT line_id, file_name, line, f[1] AS key,
              CASE WHEN {_NUM.format(f="f[2]")} THEN CAST(f[2] AS INTEGER) END AS time,
@@ -30,7 +30,7 @@ c AS (SELECT line_id, file_name, line, f[1] AS key,
                   WHEN NOT ({_NUM.format(f="f[3]")}) THEN 'bad_value' END AS reason
       FROM s)
 """
-_WEIGHT_CLASSIFIED = f"""
+WEIGHT_LINES_CLASSIFIED_CTE = f"""
 WITH s AS (SELECT line_id, file_name, line, string_split(line, ',') AS f FROM weight_lines),
 c AS (SELECT line_id, file_name, line, f[1] AS id,
              CASE WHEN {_NUM.format(f="f[2]")} THEN CAST(f[2] AS INTEGER) END AS weight,
@@ -39,7 +39,7 @@ c AS (SELECT line_id, file_name, line, f[1] AS id,
                   WHEN NOT ({_NUM.format(f="f[2]")}) THEN 'bad_weight' END AS reason
       FROM s)
 """
-_TRIPLE_CLASSIFIED = f"""
+TRIPLE_LINES_CLASSIFIED_CTE = f"""
 WITH s AS (SELECT line_id, file_name, line, string_split(line, ',') AS f FROM triple_lines),
 c AS (SELECT line_id, file_name, line,
              CASE WHEN {_NUM.format(f="f[1]")} THEN CAST(f[1] AS BIGINT) END AS a,
@@ -53,7 +53,7 @@ c AS (SELECT line_id, file_name, line,
       FROM s)
 """
 # 32-bit two's-complement doubling in DuckDB.
-_WRAP = "CAST(((2 * {x} + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER)"
+WRAP32_DOUBLE_SQL_EXPR = "CAST(((2 * {x} + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER)"
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -69,7 +69,7 @@ def parse_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pts.select("line_id", "key", "time", "value")
 
 
-PARSE_SERIES_SQL = _SERIES_CLASSIFIED + "SELECT line_id, key, time, value FROM c WHERE reason IS NULL"
+PARSE_SERIES_SQL = SERIES_LINES_CLASSIFIED_CTE + "SELECT line_id, key, time, value FROM c WHERE reason IS NULL"
 
 
 def validate_series_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def validate_series_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.select("line_id", "file_name", "line", "reason")
 
 
-VALIDATE_SERIES_LINES_SQL = _SERIES_CLASSIFIED + "SELECT line_id, file_name, line, reason FROM c WHERE reason IS NOT NULL"
+VALIDATE_SERIES_LINES_SQL = SERIES_LINES_CLASSIFIED_CTE + "SELECT line_id, file_name, line, reason FROM c WHERE reason IS NOT NULL"
 
 
 def take_first(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -87,7 +87,7 @@ def take_first(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return ranking.take_first(pts, "line_id", n=n)
 
 
-TAKE_FIRST_SQL = _SERIES_CLASSIFIED + "SELECT line_id, key, time, value FROM c WHERE reason IS NULL ORDER BY line_id LIMIT 5"
+TAKE_FIRST_SQL = SERIES_LINES_CLASSIFIED_CTE + "SELECT line_id, key, time, value FROM c WHERE reason IS NULL ORDER BY line_id LIMIT 5"
 
 
 def series_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def series_group_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pts.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
 
 
-SERIES_GROUP_SIZES_SQL = _SERIES_CLASSIFIED + "SELECT key, count(*) AS n FROM c WHERE reason IS NULL GROUP BY key"
+SERIES_GROUP_SIZES_SQL = SERIES_LINES_CLASSIFIED_CTE + "SELECT key, count(*) AS n FROM c WHERE reason IS NULL GROUP BY key"
 
 
 # -- weight lines ---------------------------------------------------------
@@ -108,7 +108,7 @@ def parse_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return items.select("line_id", "id", "weight")
 
 
-PARSE_ITEMS_SQL = _WEIGHT_CLASSIFIED + "SELECT line_id, id, weight FROM c WHERE reason IS NULL"
+PARSE_ITEMS_SQL = WEIGHT_LINES_CLASSIFIED_CTE + "SELECT line_id, id, weight FROM c WHERE reason IS NULL"
 
 
 def validate_weight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def validate_weight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.select("line_id", "file_name", "line", "reason")
 
 
-VALIDATE_WEIGHT_LINES_SQL = _WEIGHT_CLASSIFIED + "SELECT line_id, file_name, line, reason FROM c WHERE reason IS NOT NULL"
+VALIDATE_WEIGHT_LINES_SQL = WEIGHT_LINES_CLASSIFIED_CTE + "SELECT line_id, file_name, line, reason FROM c WHERE reason IS NOT NULL"
 
 
 def split_top_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -129,7 +129,7 @@ def split_top_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     )
 
 
-SPLIT_TOP_N_SQL = _WEIGHT_CLASSIFIED + """,
+SPLIT_TOP_N_SQL = WEIGHT_LINES_CLASSIFIED_CTE + """,
 d AS (SELECT file_name, weight, arg_max_null(id, line_id) AS id FROM c WHERE reason IS NULL GROUP BY file_name, weight),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY weight DESC) AS INTEGER) AS rnk FROM d)
 SELECT file_name, rnk, weight, id, CAST(weight AS VARCHAR) || ':' || id AS line FROM r WHERE rnk <= 10
@@ -149,7 +149,7 @@ def validate_triple_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bad.select("line_id", "file_name", "line", "reason")
 
 
-VALIDATE_TRIPLE_LINES_SQL = _TRIPLE_CLASSIFIED + "SELECT line_id, file_name, line, reason FROM c WHERE reason IS NOT NULL"
+VALIDATE_TRIPLE_LINES_SQL = TRIPLE_LINES_CLASSIFIED_CTE + "SELECT line_id, file_name, line, reason FROM c WHERE reason IS NOT NULL"
 
 
 def scale_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,8 +157,8 @@ def scale_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transforms.scale_fields(_triples(spark, tables_dir), factor=2)
 
 
-SCALE_FIELDS_SQL = _TRIPLE_CLASSIFIED + f"""
-SELECT line_id, concat_ws(',', {_WRAP.format(x="a")}, {_WRAP.format(x="b")}, {_WRAP.format(x="c")}) AS line
+SCALE_FIELDS_SQL = TRIPLE_LINES_CLASSIFIED_CTE + f"""
+SELECT line_id, concat_ws(',', {WRAP32_DOUBLE_SQL_EXPR.format(x="a")}, {WRAP32_DOUBLE_SQL_EXPR.format(x="b")}, {WRAP32_DOUBLE_SQL_EXPR.format(x="c")}) AS line
 FROM c WHERE reason IS NULL
 """
 
@@ -168,7 +168,7 @@ def scale_fields_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transforms.scale_fields_wide(_triples(spark, tables_dir), factor=2).select("line_id", "a", "b", "c", "line")
 
 
-SCALE_FIELDS_WIDE_SQL = _TRIPLE_CLASSIFIED + """
+SCALE_FIELDS_WIDE_SQL = TRIPLE_LINES_CLASSIFIED_CTE + """
 SELECT line_id, 2 * a AS a, 2 * b AS b, 2 * c AS c, concat_ws(',', 2 * a, 2 * b, 2 * c) AS line
 FROM c WHERE reason IS NULL
 """
@@ -179,9 +179,9 @@ def explode_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transforms.explode_fields(_triples(spark, tables_dir), factor=2).select("line_id", "pos", "value")
 
 
-EXPLODE_FIELDS_SQL = _TRIPLE_CLASSIFIED + f"""
+EXPLODE_FIELDS_SQL = TRIPLE_LINES_CLASSIFIED_CTE + f"""
 SELECT line_id, unnest([0, 1, 2]) AS pos,
-       unnest([{_WRAP.format(x="a")}, {_WRAP.format(x="b")}, {_WRAP.format(x="c")}]) AS value
+       unnest([{WRAP32_DOUBLE_SQL_EXPR.format(x="a")}, {WRAP32_DOUBLE_SQL_EXPR.format(x="b")}, {WRAP32_DOUBLE_SQL_EXPR.format(x="c")}]) AS value
 FROM c WHERE reason IS NULL
 """
 

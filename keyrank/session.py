@@ -8,6 +8,7 @@ setting is missing it stops with an error.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,10 +16,18 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``)."""
+    ``SparkContext.setCheckpointDir``).
+
+    When neither is set and Spark runs in local mode, a fresh folder under the
+    system temporary directory is created and registered; on a cluster the
+    setting is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage for job outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at shared storage for job outputs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from keyrank.plans import items, lines, points
+from keyrank.plans import items, jobs, lines, points
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
-MODULES = (points, items, lines)
+MODULES = (points, items, lines, jobs)
 
 
 def _cases():
