@@ -76,8 +76,14 @@ def classify_triple_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def _valid(classified: DataFrame, line: str, typed: list[str]) -> DataFrame:
+def _valid(classified: DataFrame, line: str, typed: list[str], on_malformed: str = "skip") -> DataFrame:
     keep = [c for c in classified.columns if c not in (line, "reason", *typed)]
+    if on_malformed == "fail":
+        failure = F.raise_error(F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col(line)))
+        checked = classified.withColumn("reason", F.when(F.col("reason").isNotNull(), failure))
+        return checked.where(F.col("reason").isNull()).select(*keep, *typed)
+    if on_malformed != "skip":
+        raise ValueError(f"on_malformed must be 'skip' or 'fail', not {on_malformed!r}")
     return classified.where(F.col("reason").isNull()).select(*keep, *typed)
 
 
@@ -86,22 +92,25 @@ def _invalid(classified: DataFrame, line: str, typed: list[str]) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
-def parse_series(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Valid ``key,time,value`` lines as typed points; malformed lines give no row.
-    Other input columns (line ids, file names) pass through."""
-    return _valid(classify_series_lines(lines, line), line, ["key", "time", "value"])
+def parse_series(lines: DataFrame, line: str = "line", on_malformed: str = "skip") -> DataFrame:
+    """Valid ``key,time,value`` lines as typed points.  Other input columns
+    (line ids, file names) pass through.  Malformed lines give no row, or with
+    ``on_malformed="fail"`` stop the job with the first rule broken, as a
+    fail-fast batch program would."""
+    return _valid(classify_series_lines(lines, line), line, ["key", "time", "value"], on_malformed)
 
 
-def parse_items(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Valid ``id,weight`` lines as typed weighted items."""
-    return _valid(classify_weight_lines(lines, line), line, ["id", "weight"])
+def parse_items(lines: DataFrame, line: str = "line", on_malformed: str = "skip") -> DataFrame:
+    """Valid ``id,weight`` lines as typed weighted items (see :func:`parse_series`)."""
+    return _valid(classify_weight_lines(lines, line), line, ["id", "weight"], on_malformed)
 
 
-def parse_triples(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Valid ``a,b,c`` lines as three INT fields; the original line is kept."""
-    classified = classify_triple_lines(lines, line)
-    keep = [c for c in classified.columns if c not in ("reason", "a", "b", "c")]
-    return classified.where(F.col("reason").isNull()).select(*keep, "a", "b", "c")
+def parse_triples(lines: DataFrame, line: str = "line", on_malformed: str = "skip") -> DataFrame:
+    """Valid ``a,b,c`` lines as three INT fields; the original line is kept
+    (see :func:`parse_series`)."""
+    classified = classify_triple_lines(lines, line).withColumn("_line", F.col(line))
+    parsed = _valid(classified, line, ["a", "b", "c"], on_malformed)
+    return parsed.withColumnRenamed("_line", line).select(*[c for c in lines.columns], "a", "b", "c")
 
 
 def validate_series_lines(lines: DataFrame, line: str = "line") -> DataFrame:

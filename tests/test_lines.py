@@ -29,6 +29,19 @@ def test_malformed_series_lines_get_the_first_reason(spark):
     assert parsing.parse_series(lines).count() == 0
 
 
+def test_fail_fast_parsing_stops_on_a_malformed_line(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    ok = parsing.parse_series(as_lines(spark, ["a,1,2", "b,3,4"]), on_malformed="fail")
+    assert ok.count() == 2
+    with pytest.raises((PySparkException, Py4JJavaError), match="too_few_fields"):
+        parsing.parse_series(as_lines(spark, ["a,1,2", "a,1"]), on_malformed="fail").collect()
+    with pytest.raises((PySparkException, Py4JJavaError), match="bad_weight"):
+        parsing.parse_items(as_lines(spark, ["a,1.5"]), on_malformed="fail").collect()
+
+
 def test_weight_and_triple_reasons(spark):
     weights = {"id,weight": "bad_weight", "a,": "bad_weight", "a": "too_few_fields", "a,5kg": "bad_weight", "a\t5": "too_few_fields"}
     got = {r.line: r.reason for r in parsing.validate_weight_lines(as_lines(spark, list(weights) + ["a,+5,x"])).collect()}
