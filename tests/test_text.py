@@ -33,7 +33,11 @@ def test_read_lines_keeps_positions_blank_lines_and_crlf(spark, scratch):
 def test_write_lines_orders_files_by_name(spark, scratch):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("k")).withColumn("line", F.format_string("%05d", "k"))
     folder = os.path.join(scratch, "text-out")
-    write_lines(df.repartition(6), folder, order_by=["k"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_lines(df.repartition(6), folder, order_by=["k"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
     assert len(files) > 1
     text = "".join(open(os.path.join(folder, f)).read() for f in files)
