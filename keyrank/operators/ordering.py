@@ -53,10 +53,11 @@ def ordered_positions(
     for c in carry:
         numbered = numbered.withColumn(f"_lag_{c}", F.lag(c).over(within))
 
+    # Piece sizes and last values: a partial aggregate over the input, whose
+    # shuffle carries one row per piece and task.
     aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
     if carry:
-        last_key = F.struct(*order)
-        aggs.append(F.max_by(F.struct(*carry), last_key).alias("_last"))
+        aggs.append(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
     sizes = df.groupBy(*piece_cols).agg(*aggs)
 
     across = Window.partitionBy(*groups).orderBy(*pieces) if groups else Window.orderBy(*pieces)
@@ -78,6 +79,54 @@ def ordered_positions(
     return out.drop(*drop)
 
 
+def density_pieces(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    rows_per_piece: int = 4_000_000,
+    oversplit: int = 4,
+    piece: str = "_piece",
+) -> tuple[DataFrame, list[str]]:
+    """Cut large groups into order-preserving buckets of the numeric column
+    ``value``, sized to the group's row count; returns the DataFrame and the
+    piece columns to pass to :func:`ordered_positions`.
+
+    A first pass counts each group's rows and the range of ``value`` (a
+    two-phase aggregate that reads only those columns).  Groups with more than
+    ``rows_per_piece`` rows are cut into ``oversplit * rows / rows_per_piece``
+    equal-width buckets; every other group is one piece.  Rows with a NULL
+    ``value`` come first (piece -1).  The table of large groups has at most
+    ``total rows / rows_per_piece`` rows; it is fetched once, like the sample
+    behind a range partitioning, so every branch of the plan sees the same
+    pieces, and then broadcast.  Without large groups no piece column is
+    added and each group is numbered by one window.
+    """
+    groups = list(groups)
+    v = F.col(value)
+    large = (
+        df.where(v.isNotNull())
+        .groupBy(*groups)
+        .agg(F.count(F.lit(1)).alias("_gn"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+        .where(F.col("_gn") > F.lit(rows_per_piece))
+        .select(
+            *groups,
+            F.col("_lo").cast("long").alias("_lo"),
+            (
+                F.floor((F.col("_hi").cast("long") - F.col("_lo")) / F.ceil(F.col("_gn") * F.lit(oversplit) / F.lit(rows_per_piece)))
+                + F.lit(1)
+            ).alias("_width"),
+        )
+    )
+    found = large.collect()
+    if not found:
+        return df, []
+    table = df.sparkSession.createDataFrame(found, large.schema)
+    joined = df.join(F.broadcast(table), on=groups, how="left")
+    bucket = F.floor((v.cast("long") - F.col("_lo")) / F.col("_width"))
+    assigned = F.when(v.isNull(), F.lit(-1)).when(F.col("_width").isNull(), F.lit(0)).otherwise(bucket)
+    return joined.withColumn(piece, assigned.cast("long")).drop("_lo", "_width"), [piece]
+
+
 def nullable_key(value: Column, fill: object, name: str) -> list[Column]:
     """Two non-null columns that group and sort like the nullable ``value``,
     with NULL first: an ``isnotnull`` flag and the value with NULL replaced by

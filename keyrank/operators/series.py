@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyrank.operators.ordering import nullable_key, ordered_positions
+from keyrank.operators.ordering import density_pieces, nullable_key, ordered_positions
 
 # Piece for NULL times: before every real time bucket.
 _NULL_TIME_PIECE = -(1 << 62)
@@ -58,22 +58,41 @@ def secondary_sort(
     return df.groupBy(key).agg(F.transform(ordered, lambda x: x["_p"]).alias(points))
 
 
+def _split(
+    df: DataFrame, groups: list[str], time: str, piece_span: int | None, rows_per_piece: int | None
+) -> tuple[DataFrame, list[str]]:
+    """Cut each group into ordered pieces: by row count (``rows_per_piece``),
+    by fixed time buckets (``piece_span``), or not at all."""
+    if rows_per_piece:
+        return density_pieces(df, groups, time, rows_per_piece)
+    if piece_span:
+        return df.withColumn("_piece", time_piece(time, piece_span)), ["_piece"]
+    return df, []
+
+
 def secondary_sort_rows(
-    df: DataFrame, key: str, time: str, seq: str, pos: str = "pos", piece_span: int | None = None
+    df: DataFrame,
+    key: str,
+    time: str,
+    seq: str,
+    pos: str = "pos",
+    rows_per_piece: int | None = 4_000_000,
+    piece_span: int | None = None,
 ) -> DataFrame:
     """The secondary sort as one row per point with its 1-based position
     ``pos`` within its key.
 
-    With ``piece_span``, each key is cut into time buckets of that width that
-    are numbered in parallel, so a key holding a large share of the rows is not
-    sorted by a single task.
+    Keys with more than ``rows_per_piece`` rows are cut into time buckets sized
+    to their row count and numbered in parallel, so a key holding a large share
+    of the rows is not sorted by a single task (see
+    :func:`keyrank.operators.ordering.density_pieces`).  ``piece_span`` cuts
+    every key into fixed time buckets instead; with neither, each key is
+    numbered by one window.
     """
     keyed = df.select("*", *nullable_key(F.col(key), "", "_k"), *nullable_key(F.col(time), 0, "_t"))
-    pieces = []
-    if piece_span:
-        keyed = keyed.withColumn("_piece", time_piece(time, piece_span))
-        pieces = ["_piece"]
-    out = ordered_positions(keyed, groups=["_k_nn", "_k_v"], pieces=pieces, order=["_t_nn", "_t_v", seq], pos=pos)
+    order = ["_t_nn", "_t_v", seq]
+    keyed, pieces = _split(keyed, ["_k_nn", "_k_v"], time, piece_span, rows_per_piece)
+    out = ordered_positions(keyed, groups=["_k_nn", "_k_v"], pieces=pieces, order=order, pos=pos)
     return out.withColumn(pos, F.col(pos).cast("int")).drop("_k_nn", "_k_v", "_t_nn", "_t_v", *pieces)
 
 
@@ -100,16 +119,20 @@ def first_last(df: DataFrame, key: str, time: str, seq: str, value: str) -> Data
 
 
 def consecutive_deltas(
-    df: DataFrame, key: str, time: str, seq: str, value: str, piece_span: int | None = None
+    df: DataFrame,
+    key: str,
+    time: str,
+    seq: str,
+    value: str,
+    rows_per_piece: int | None = 4_000_000,
+    piece_span: int | None = None,
 ) -> DataFrame:
     """Each distinct point with a key and a time, numbered ``pos`` within its
     key in (time, seq) order, with ``dt`` and ``dv``: the change in time and
-    value since the previous point, as BIGINT (NULL at ``pos`` 1)."""
+    value since the previous point, as BIGINT (NULL at ``pos`` 1).  Keys are
+    cut into pieces as in :func:`secondary_sort_rows`."""
     pts = distinct_points(df.where(F.col(key).isNotNull() & F.col(time).isNotNull()), [key, seq, time, value])
-    pieces = []
-    if piece_span:
-        pts = pts.withColumn("_piece", time_piece(time, piece_span))
-        pieces = ["_piece"]
+    pts, pieces = _split(pts, [key], time, piece_span, rows_per_piece)
     out = ordered_positions(pts, groups=[key], pieces=pieces, order=[time, seq], carry=[time, value])
     return out.select(
         key,

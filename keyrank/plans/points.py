@@ -19,8 +19,8 @@ TABLE = "series_points"
 # Time origin of ``t``.
 SERIES_EPOCH = "2026-11-01 00:00:00"
 
-# Width of the time pieces a key is cut into for parallel numbering: one day.
-PIECE_SPAN = 86_400
+# Keys with more rows than this are cut into pieces numbered in parallel.
+ROWS_PER_PIECE = 4_000_000
 
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ FROM series_points GROUP BY series_key
 def secondary_sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secondary sort as one row per point with its 1-based ``pos``."""
     pts = _points(spark, tables_dir).select("series_key", "t", "v", "point_id")
-    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id", piece_span=PIECE_SPAN)
+    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=ROWS_PER_PIECE)
     return rows.select("series_key", "pos", "t", "v", "point_id")
 
 
@@ -129,7 +129,7 @@ def series_consecutive_deltas(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each distinct point in time order with the gap and change since the
     previous point of its key."""
     pts = _points(spark, tables_dir)
-    return series.consecutive_deltas(pts, "series_key", "t", "point_id", "v", piece_span=PIECE_SPAN).select(
+    return series.consecutive_deltas(pts, "series_key", "t", "point_id", "v", rows_per_piece=ROWS_PER_PIECE).select(
         "series_key", "pos", "point_id", "t", "v", "dt", "dv"
     )
 

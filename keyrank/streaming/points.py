@@ -50,11 +50,11 @@ def clean_points(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select("point_id", "series_key", "t", "v", "arrived_at")
 
 
-def sorted_series(spark: SparkSession, table_dir: str, piece_span: int | None = 86_400) -> DataFrame:
+def sorted_series(spark: SparkSession, table_dir: str, rows_per_piece: int | None = 4_000_000) -> DataFrame:
     """Every distinct point so far with its position in its key's time order
     (NULL time first, equal times by point id)."""
     pts = clean_points(spark, table_dir)
-    rows = secondary_sort_rows(pts, "series_key", "t", "point_id", piece_span=piece_span)
+    rows = secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=rows_per_piece)
     return rows.select("series_key", "pos", "t", "v", "point_id")
 
 

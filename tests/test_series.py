@@ -44,7 +44,7 @@ def test_equal_times_keep_input_order_and_values_never_break_ties(spark):
     )
     got = series.secondary_sort(pts, "series_key", "t", "point_id", ["v"]).first().points
     assert [(p.t, p.v) for p in got] == [(1, 5), (2, 9), (2, 1), (2, 9)]
-    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id", piece_span=1).orderBy("pos").collect()
+    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=None, piece_span=1).orderBy("pos").collect()
     assert [(r.pos, r.t, r.v) for r in rows] == [(1, 1, 5), (2, 2, 9), (3, 2, 1), (4, 2, 9)]
 
 
@@ -70,8 +70,8 @@ def test_rows_form_flattens_the_array_form_under_any_partitioning(spark):
         r.series_key: [(p.t, p.v) for p in r.points]
         for r in series.secondary_sort(pts, "series_key", "t", "point_id", ["v"]).collect()
     }
-    for span, parts in ((None, 3), (1000, 5), (7, 8)):
-        flat = series.secondary_sort_rows(pts.repartition(parts), "series_key", "t", "point_id", piece_span=span)
+    for rows, span, parts in ((None, None, 3), (None, 1000, 5), (None, 7, 8), (50, None, 4), (400, None, 2)):
+        flat = series.secondary_sort_rows(pts.repartition(parts), "series_key", "t", "point_id", rows_per_piece=rows, piece_span=span)
         by_key: dict = {}
         for r in flat.orderBy("series_key", "pos").collect():
             by_key.setdefault(r.series_key, []).append((r.pos, r.t, r.v))
@@ -85,9 +85,12 @@ def test_consecutive_deltas_cross_piece_boundaries(spark):
     rows = [("k", t, v, i) for i, (t, v) in enumerate([(5, 1), (90, None), (90, 4), (250, 2), (251, 10)])]
     rows += [("k", 90, 4, 2), ("j", 3, 3, 99), ("k", None, 1, 100), (None, 1, 1, 101)]
     pts = spark.createDataFrame(rows, POINTS)
-    got = series.consecutive_deltas(pts, "series_key", "t", "point_id", "v", piece_span=100)
-    out = [(r.series_key, r.pos, r.t, r.dt, r.dv) for r in got.orderBy("series_key", "pos").collect()]
-    assert out == [
+    outs = []
+    for rows, span in ((None, 100), (1, None), (None, None)):
+        got = series.consecutive_deltas(pts.repartition(3), "series_key", "t", "point_id", "v", rows_per_piece=rows, piece_span=span)
+        outs.append([(r.series_key, r.pos, r.t, r.dt, r.dv) for r in got.orderBy("series_key", "pos").collect()])
+    assert outs[0] == outs[1] == outs[2]
+    assert outs[0] == [
         ("j", 1, 3, None, None),
         ("k", 1, 5, None, None),
         ("k", 2, 90, 85, None),
