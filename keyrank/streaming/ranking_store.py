@@ -37,23 +37,29 @@ def _complete(store: DataFrame, before: int | None) -> DataFrame:
     return rows.distinct()
 
 
+def _complete_versions(store: DataFrame, before: int | None) -> DataFrame:
+    rows = _complete(store, before)
+    sizes = rows.groupBy("version").agg(F.count(F.lit(1)).alias("_have"), F.max("n_rows").alias("_want"))
+    return sizes.where(F.col("_have") == F.col("_want")).select("version")
+
+
 def latest_version(spark: SparkSession, store_dir: str, before: int | None = None) -> int | None:
     """The newest complete version (below ``before`` when given), or None."""
     store = _versions(spark, store_dir)
     if store is None:
         return None
-    rows = _complete(store, before)
-    sizes = rows.groupBy("version").agg(F.count(F.lit(1)).alias("_have"), F.max("n_rows").alias("_want"))
-    return sizes.where(F.col("_have") == F.col("_want")).agg(F.max("version")).first()[0]
+    return _complete_versions(store, before).agg(F.max("version")).first()[0]
 
 
 def read_ranking(spark: SparkSession, store_dir: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest complete version (below ``before`` when given)."""
-    version = latest_version(spark, store_dir, before)
-    if version is None:
-        return None
+    """Rows of the newest complete version (below ``before`` when given); None
+    when the store does not exist yet.  The version is chosen by a scalar
+    subquery, so reading costs no separate job."""
     store = _versions(spark, store_dir)
-    return store.where(F.col("version") == F.lit(version)).distinct().drop("version", "n_rows")
+    if store is None:
+        return None
+    newest = _complete_versions(store, before).agg(F.max("version")).scalar()
+    return store.where(F.col("version") == newest).distinct().drop("version", "n_rows")
 
 
 def top_distinct(
