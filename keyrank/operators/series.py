@@ -204,3 +204,17 @@ def late_points(df: DataFrame, key: str, time: str, seq: str, arrived: str, epoc
         F.count(F.lit(1)).alias("n_late"),
         F.floor(F.max("_delay") / F.lit(1_000_000)).cast("long").alias("max_delay_s"),
     )
+
+
+def gap_report(
+    df: DataFrame, key: str, time: str, seq: str, value: str, min_gap: int = 3600, rows_per_piece: int | None = 4_000_000
+) -> DataFrame:
+    """Per key with a time: ``n`` distinct timed points, ``n_gaps`` gaps between
+    consecutive points longer than ``min_gap`` time units, and ``max_gap``, the
+    longest gap (NULL for a single point): where a series went silent."""
+    deltas = consecutive_deltas(df, key, time, seq, value, rows_per_piece=rows_per_piece)
+    return deltas.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("dt") > F.lit(min_gap), True)).alias("n_gaps"),
+        F.max("dt").alias("max_gap"),
+    )

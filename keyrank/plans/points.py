@@ -145,6 +145,23 @@ FROM p WINDOW w AS (PARTITION BY series_key ORDER BY t, point_id)
 """
 
 
+def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key: distinct timed points, gaps of more than an hour between
+    consecutive points, and the longest gap in seconds."""
+    pts = _points(spark, tables_dir)
+    return series.gap_report(pts, "series_key", "t", "point_id", "v", min_gap=3600, rows_per_piece=ROWS_PER_PIECE)
+
+
+SERIES_GAP_REPORT_SQL = """
+WITH p AS (SELECT DISTINCT series_key, point_id, t, v FROM series_points
+           WHERE series_key IS NOT NULL AND t IS NOT NULL),
+d AS (SELECT series_key, CAST(t AS BIGINT) - lag(CAST(t AS BIGINT)) OVER (PARTITION BY series_key ORDER BY t, point_id) AS dt
+      FROM p)
+SELECT series_key, count(*) AS n, count(*) FILTER (WHERE dt > 3600) AS n_gaps, max(dt) AS max_gap
+FROM d GROUP BY series_key
+"""
+
+
 def series_tied_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Times held by two or more distinct points of a key, values in point order."""
     pts = _points(spark, tables_dir)
