@@ -26,7 +26,10 @@ from keyrank.operators.ordering import ordered_positions
 def _root_path(path: str) -> str:
     """The folder's path without scheme and authority, as it appears inside
     ``_metadata.file_path``."""
-    return urlparse(path).path.rstrip("/") if "://" in path else os.path.abspath(path).rstrip("/")
+    parsed = urlparse(path)
+    if parsed.scheme and len(parsed.scheme) > 1:
+        return parsed.path.rstrip("/")
+    return os.path.abspath(path).rstrip("/")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,8 +51,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     numbered = ordered_positions(raw, groups=["_file"], pieces=["_block"], order=["_ord"], pos="line_no")
-    start = F.locate(root, F.url_decode(F.col("_file")))
-    file_name = F.expr("substr(url_decode(_file), _start + _skip)")
+    # The metadata path is percent-encoded; keep literal '+' out of form decoding.
+    decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    start = F.locate(root, decoded)
+    file_name = F.expr("substr(url_decode(replace(_file, '+', '%2B')), _start + _skip)")
     return numbered.withColumn("_start", start).withColumn("_skip", F.lit(len(root))).select(
         file_name.alias("file_name"), "line_no", "line"
     )

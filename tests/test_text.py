@@ -17,6 +17,8 @@ def test_read_lines_keeps_positions_blank_lines_and_crlf(spark, scratch):
         f.write("\r\n".join(big))
     with open(os.path.join(folder, "b.csv"), "w", newline="") as f:
         f.write("x\ny\r\nz")
+    with open(os.path.join(folder, "c+d %20é.txt"), "w", newline="") as f:
+        f.write("only")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         rows = read_lines(spark, folder).orderBy("file_name", "line_no").collect()
@@ -28,6 +30,8 @@ def test_read_lines_keeps_positions_blank_lines_and_crlf(spark, scratch):
     assert [line for _, line in by_file["day 1/a.csv"]] == big
     assert [n for n, _ in by_file["day 1/a.csv"]] == list(range(1, len(big) + 1))
     assert by_file["b.csv"] == [(1, "x"), (2, "y"), (3, "z")]
+    assert by_file["c+d %20é.txt"] == [(1, "only")]
+    assert {r.file_name for r in read_lines(spark, "file:" + folder).select("file_name").distinct().collect()} == set(by_file)
 
 
 def test_write_lines_orders_files_by_name(spark, scratch):
