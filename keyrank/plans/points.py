@@ -17,7 +17,7 @@ from keyrank.sources.tables import read_table
 TABLE = "series_points"
 
 # Time origin of ``t``.
-SERIES_EPOCH = "2026-11-01 00:00:00"
+SERIES_EPOCH = "2026-11-01T00:00:00Z"
 
 # Keys with more rows than this are cut into pieces numbered in parallel.
 ROWS_PER_PIECE = 4_000_000

@@ -109,3 +109,18 @@ def test_first_last_tied_and_buckets(spark):
     assert tied == [("k", 7, 2, [1, 2])]
     buckets = {(r.series_key, r.bucket_start): (r.n, r.sum_v) for r in series.time_buckets(pts, "series_key", "t", "point_id", "v", width=5).collect()}
     assert buckets == {("k", 5): (2, 3), ("k", -5): (1, 4)}
+
+
+def test_split_hot_keys_match_reference_sql_on_tables(spark, tables):
+    from keyrank.plans.points import SECONDARY_SORT_ROWS_SQL, SERIES_CONSECUTIVE_DELTAS_SQL
+    from keyrank.sources.tables import read_table
+    from tests.compare import assert_same_rows, duck_rows, spark_rows
+
+    pts = read_table(spark, tables, "series_points")
+    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=200)
+    assert_same_rows(spark_rows(rows.select("series_key", "pos", "t", "v", "point_id")), duck_rows(tables, SECONDARY_SORT_ROWS_SQL))
+    deltas = series.consecutive_deltas(pts, "series_key", "t", "point_id", "v", rows_per_piece=200)
+    assert_same_rows(
+        spark_rows(deltas.select("series_key", "pos", "point_id", "t", "v", "dt", "dv")),
+        duck_rows(tables, SERIES_CONSECUTIVE_DELTAS_SQL),
+    )

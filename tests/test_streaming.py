@@ -147,7 +147,7 @@ def test_watermarked_streams_emit_closed_hours_only(spark, run_dir):
     pts = _points(spark, seed=8)
     landing, out, ckpt = (os.path.join(run_dir, d) for d in ("landing", "out", "ckpt"))
     _land(pts, landing, 0)
-    point_streams.start_time_buckets(spark, landing, out, ckpt, "2026-11-01 00:00:00").awaitTermination()
+    point_streams.start_time_buckets(spark, landing, out, ckpt, "2026-11-01T00:00:00Z").awaitTermination()
     buckets = spark.read.parquet(out)
     assert buckets.count() > 0
     assert buckets.where(F.col("bucket_start") % 3600 != 0).count() == 0
