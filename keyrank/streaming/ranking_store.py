@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyrank.operators.ranking import dedup_by_weight
+from keyrank.operators.ranking import dedup_by_weight, keep_top_distinct
 
 
 def _versions(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -68,7 +68,7 @@ def top_distinct(
     """The ``n`` largest distinct weights (per ``by`` group), each with the id
     of its largest ``seq``; ``rnk`` 1 is the largest."""
     by = list(by)
-    deduped = dedup_by_weight(df, weight, id, seq, by=by)
+    deduped = dedup_by_weight(keep_top_distinct(df, weight, n, by=by), weight, id, seq, by=by)
     w = Window.partitionBy(*by).orderBy(F.desc(weight)) if by else Window.orderBy(F.desc(weight))
     return deduped.withColumn(rnk, F.row_number().over(w)).where(F.col(rnk) <= n).select(*by, rnk, weight, id, seq)
 
