@@ -32,11 +32,23 @@ def start_point_dedup(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_batch: int | None = None,
+    redelivery_window: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct point of the stream to ``table_dir`` exactly once."""
+    """Append each distinct point of the stream to ``table_dir`` exactly once.
+
+    By default every point id is remembered for ever, since a redelivery may
+    come arbitrarily late.  When redeliveries are known to arrive within
+    ``redelivery_window`` (for example ``"3 days"``) of the first delivery, ids
+    are forgotten once the arrival-time watermark passes them, which keeps the
+    state bounded.
+    """
     points = read_landed(spark, landing_dir, POINT_SCHEMA, max_files_per_batch)
+    if redelivery_window:
+        unique = points.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["point_id"])
+    else:
+        unique = points.dropDuplicates(["point_id"])
     writer = (
-        points.dropDuplicates(["point_id"])
+        unique
         .writeStream.format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)

@@ -58,6 +58,16 @@ def test_point_dedup_survives_restarts(spark, run_dir):
     assert sorted(map(tuple, point_streams.sorted_series(spark, table).collect()), key=str) == want
 
 
+def test_point_dedup_with_bounded_state(spark, run_dir):
+    pts = _points(spark, seed=3)
+    landing, table, ckpt = (os.path.join(run_dir, d) for d in ("landing", "table", "ckpt"))
+    _land(pts.where("point_id < 250"), landing, 0)
+    _land(pts.where("point_id >= 200"), landing, 1)
+    point_streams.start_point_dedup(spark, landing, table, ckpt, max_files_per_batch=1, redelivery_window="1 day").awaitTermination()
+    got = point_streams.clean_points(spark, table)
+    assert got.count() == got.select("point_id").distinct().count() == pts.select("point_id").distinct().count()
+
+
 def test_group_sizes_count_each_point_once(spark, run_dir):
     pts = _points(spark, seed=2)
     landing, log, ckpt = (os.path.join(run_dir, d) for d in ("landing", "log", "ckpt"))
