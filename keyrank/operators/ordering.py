@@ -86,6 +86,7 @@ def density_pieces(
     rows_per_piece: int = 4_000_000,
     oversplit: int = 4,
     piece: str = "_piece",
+    sized_by: DataFrame | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Cut large groups into order-preserving buckets of the numeric column
     ``value``, sized to the group's row count; returns the DataFrame and the

@@ -59,12 +59,17 @@ def secondary_sort(
 
 
 def _split(
-    df: DataFrame, groups: list[str], time: str, piece_span: int | None, rows_per_piece: int | None
+    df: DataFrame,
+    groups: list[str],
+    time: str,
+    piece_span: int | None,
+    rows_per_piece: int | None,
+    sized_by: DataFrame | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Cut each group into ordered pieces: by row count (``rows_per_piece``),
     by fixed time buckets (``piece_span``), or not at all."""
     if rows_per_piece:
-        return density_pieces(df, groups, time, rows_per_piece)
+        return density_pieces(df, groups, time, rows_per_piece, sized_by=sized_by)
     if piece_span:
         return df.withColumn("_piece", time_piece(time, piece_span)), ["_piece"]
     return df, []
@@ -131,8 +136,9 @@ def consecutive_deltas(
     key in (time, seq) order, with ``dt`` and ``dv``: the change in time and
     value since the previous point, as BIGINT (NULL at ``pos`` 1).  Keys are
     cut into pieces as in :func:`secondary_sort_rows`."""
-    pts = distinct_points(df.where(F.col(key).isNotNull() & F.col(time).isNotNull()), [key, seq, time, value])
-    pts, pieces = _split(pts, [key], time, piece_span, rows_per_piece)
+    timed = df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
+    pts = distinct_points(timed, [key, seq, time, value])
+    pts, pieces = _split(pts, [key], time, piece_span, rows_per_piece, sized_by=timed.select(key, time))
     out = ordered_positions(pts, groups=[key], pieces=pieces, order=[time, seq], carry=[time, value])
     return out.select(
         key,

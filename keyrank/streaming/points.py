@@ -25,6 +25,12 @@ from keyrank.operators.series import secondary_sort_rows
 from keyrank.streaming.sources import POINT_SCHEMA, read_landed, start
 
 
+def _unique(points: DataFrame, redelivery_window: str | None) -> DataFrame:
+    if redelivery_window:
+        return points.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["point_id"])
+    return points.dropDuplicates(["point_id"])
+
+
 def start_point_dedup(
     spark: SparkSession,
     landing_dir: str,
@@ -43,12 +49,8 @@ def start_point_dedup(
     state bounded.
     """
     points = read_landed(spark, landing_dir, POINT_SCHEMA, max_files_per_batch)
-    if redelivery_window:
-        unique = points.withWatermark("arrived_at", redelivery_window).dropDuplicatesWithinWatermark(["point_id"])
-    else:
-        unique = points.dropDuplicates(["point_id"])
     writer = (
-        unique
+        _unique(points, redelivery_window)
         .writeStream.format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)
@@ -77,10 +79,12 @@ def start_group_sizes(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_batch: int | None = None,
+    redelivery_window: str | None = None,
 ) -> StreamingQuery:
-    """Keep distinct-point counts per key (NULL key its own group)."""
+    """Keep distinct-point counts per key (NULL key its own group).  See
+    :func:`start_point_dedup` for ``redelivery_window``."""
     points = read_landed(spark, landing_dir, POINT_SCHEMA, max_files_per_batch)
-    counts = points.dropDuplicates(["point_id"]).groupBy("series_key").agg(F.count(F.lit(1)).alias("n"))
+    counts = _unique(points, redelivery_window).groupBy("series_key").agg(F.count(F.lit(1)).alias("n"))
 
     def log_changes(changed: DataFrame, batch_id: int) -> None:
         changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_dir)

@@ -68,13 +68,14 @@ def test_point_dedup_with_bounded_state(spark, run_dir):
     assert got.count() == got.select("point_id").distinct().count() == pts.select("point_id").distinct().count()
 
 
-def test_group_sizes_count_each_point_once(spark, run_dir):
+@pytest.mark.parametrize("window", [None, "1 day"])
+def test_group_sizes_count_each_point_once(spark, run_dir, window):
     pts = _points(spark, seed=2)
     landing, log, ckpt = (os.path.join(run_dir, d) for d in ("landing", "log", "ckpt"))
     _land(pts.where("point_id < 300"), landing, 0)
-    point_streams.start_group_sizes(spark, landing, log, ckpt).awaitTermination()
+    point_streams.start_group_sizes(spark, landing, log, ckpt, redelivery_window=window).awaitTermination()
     _land(pts.where("point_id >= 100"), landing, 1)
-    point_streams.start_group_sizes(spark, landing, log, ckpt).awaitTermination()
+    point_streams.start_group_sizes(spark, landing, log, ckpt, redelivery_window=window).awaitTermination()
     want = {r.series_key: r.n for r in pts.groupBy("series_key").agg(F.count_distinct("point_id").alias("n")).collect()}
     assert {r.series_key: r.n for r in point_streams.group_sizes(spark, log).collect()} == want
 
