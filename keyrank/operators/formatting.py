@@ -25,7 +25,7 @@ def format_series_blocks(key: Column, points: Column, time: str, value: str) ->
 
 
 def format_series_map(key: Column, points: Column, time: str, value: str) -> Column:
-    """The documented report form ``(key,{t=>v, t=>v})``, points in array order."""
+    """The report form ``(key,{t=>v, t=>v})``, points in array order."""
     body = F.array_join(F.transform(points, lambda p: F.concat(plain(p[time]), F.lit("=>"), plain(p[value]))), ", ")
     return F.concat(F.lit("("), plain(key), F.lit(",{"), body, F.lit("})"))
 

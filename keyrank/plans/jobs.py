@@ -120,7 +120,7 @@ def series_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_series_map(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Validate ``key,time,value`` lines and write the documented report: one
+    """Validate ``key,time,value`` lines and write the map report: one
     ``(key,{time=>value, ...})`` line per key, points in time order."""
     classified_path = f"{out_dir}/classified"
     write_classified(parsing.classify_series_lines(lines), ["key", "time", "value"], classified_path)

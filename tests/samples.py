@@ -1,4 +1,4 @@
-"""The three small sample inputs of the original programs, as rows.
+"""Three small sample inputs, as rows.
 
 Time series: ``key,time,value`` records; weighted items: ``id,weight``
 records; integer triples: ``a,b,c`` lines.  Sequence numbers follow the

@@ -16,7 +16,7 @@ def _sample_points(spark):
     return parse_series(as_lines(spark, TIMESERIES))
 
 
-def test_documented_report_of_the_sample(spark):
+def test_map_report_of_the_sample(spark):
     sorted_ = series.secondary_sort(_sample_points(spark), "key", "time", "line_id", ["value"])
     lines = {r.line for r in sorted_.select(formatting.format_series_map(F.col("key"), F.col("points"), "time", "value").alias("line")).collect()}
     assert lines == {
