@@ -43,10 +43,22 @@ def group_values(df: DataFrame, key: str, values: Sequence[str], points: str = "
 
 
 def secondary_sort(
-    df: DataFrame, key: str, time: str, seq: str, values: Sequence[str], points: str = "points"
+    df: DataFrame,
+    key: str,
+    time: str,
+    seq: str,
+    values: Sequence[str],
+    points: str = "points",
+    rows_per_piece: int | None = 4_000_000,
 ) -> DataFrame:
     """One row per key with ``points``: an array of ``struct(time, *values)`` in
-    ascending time, NULL time first, equal times in ``seq`` order."""
+    ascending time, NULL time first, equal times in ``seq`` order.
+
+    Keys with more than ``rows_per_piece`` rows are sorted as several time
+    pieces in parallel; the last step only concatenates the sorted pieces in
+    order.  The array still holds the whole key, so for very large keys the
+    one-row-per-point form :func:`secondary_sort_rows` is the one to use.
+    """
     t = F.col(time)
     elem = F.struct(
         t.isNotNull().alias("_tn"),
@@ -54,8 +66,19 @@ def secondary_sort(
         F.col(seq).alias("_seq"),
         F.struct(t.alias(time), *[F.col(v) for v in values]).alias("_p"),
     )
-    ordered = F.array_sort(F.collect_list(elem))
-    return df.groupBy(key).agg(F.transform(ordered, lambda x: x["_p"]).alias(points))
+    keyed = df.select(*nullable_key(F.col(key), "", "_k"), elem.alias("_e"), t.alias("_time"))
+    keyed, pieces = _split(keyed, ["_k_nn", "_k_v"], "_time", None, rows_per_piece)
+    restore = F.when(F.col("_k_nn"), F.col("_k_v")).alias(key)
+    if not pieces:
+        ordered = F.array_sort(F.collect_list("_e"))
+        return keyed.groupBy("_k_nn", "_k_v").agg(F.transform(ordered, lambda x: x["_p"]).alias(points)).select(restore, points)
+    chunks = keyed.groupBy("_k_nn", "_k_v", *pieces).agg(
+        F.transform(F.array_sort(F.collect_list("_e")), lambda x: x["_p"]).alias("_chunk")
+    )
+    joined = chunks.groupBy("_k_nn", "_k_v").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct(*pieces, "_chunk"))), lambda c: c["_chunk"])).alias(points)
+    )
+    return joined.select(restore, points)
 
 
 def _split(

@@ -124,3 +124,13 @@ def test_split_hot_keys_match_reference_sql_on_tables(spark, tables):
         spark_rows(deltas.select("series_key", "pos", "point_id", "t", "v", "dt", "dv")),
         duck_rows(tables, SERIES_CONSECUTIVE_DELTAS_SQL),
     )
+
+
+def test_array_sort_of_split_keys_matches_reference_sql(spark, tables):
+    from keyrank.plans.points import SECONDARY_SORT_SQL
+    from keyrank.sources.tables import read_table
+    from tests.compare import assert_same_rows, duck_rows, spark_rows
+
+    pts = read_table(spark, tables, "series_points").select("series_key", "t", "v", "point_id")
+    got = series.secondary_sort(pts, "series_key", "t", "point_id", ["v"], rows_per_piece=150)
+    assert_same_rows(spark_rows(got), duck_rows(tables, SECONDARY_SORT_SQL))
