@@ -168,3 +168,20 @@ def test_watermarked_streams_emit_closed_hours_only(spark, run_dir):
     item_streams.start_windowed_top_n(spark, landing2, out2, ckpt2, n=3).awaitTermination()
     hourly = item_streams.windowed_rankings(spark, out2)
     assert hourly.groupBy("hour_start").count().where("count > 3").count() == 0
+
+
+def test_late_points_after_an_hour_closed_are_dropped(spark, run_dir):
+    landing, out, ckpt = (os.path.join(run_dir, d) for d in ("landing", "out", "ckpt"))
+    epoch = "2026-11-01T00:00:00Z"
+    # Made-up points: hour 0 on time, then time jumps to hour 5, then a late hour-0 point.
+    first = [(1, "k", 10, 1), (2, "k", 20, 2), (3, "k", 3600 * 5 + 1, 3)]
+    late = [(4, "k", 30, 100), (5, "k", 3600 * 5 + 2, 4), (6, "k", 3600 * 9, 5)]
+    schema = "point_id long, series_key string, t int, v int"
+    for i, rows in enumerate((first, late)):
+        df = spark.createDataFrame(rows, schema).withColumn("arrived_at", F.timestamp_seconds(F.lit(1_790_000_000 + i)))
+        _land(df, landing, i)
+        point_streams.start_time_buckets(spark, landing, out, ckpt, epoch, delay="1 hour").awaitTermination()
+    got = {r.bucket_start: (r.n, r.sum_v) for r in spark.read.parquet(out).collect()}
+    assert got[0] == (2, 3)
+    assert got[5 * 3600] == (2, 7)
+    assert 9 * 3600 not in got
