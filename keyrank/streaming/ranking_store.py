@@ -51,10 +51,31 @@ def latest_version(spark: SparkSession, store_dir: str, before: int | None = Non
     return _complete_versions(store, before).agg(F.max("version")).first()[0]
 
 
+def _version(spark: SparkSession, store_dir: str, version: int) -> DataFrame | None:
+    """Rows of one version if it is present and complete, else None."""
+    try:
+        rows = spark.read.option("basePath", store_dir).parquet(f"{store_dir}/version={version}").distinct()
+    except AnalysisException:
+        return None
+    have = rows.agg(F.count(F.lit(1)).alias("have"), F.max("n_rows").alias("want")).first()
+    if not have["have"] or have["have"] != have["want"]:
+        return None
+    return rows.drop("version", "n_rows")
+
+
 def read_ranking(spark: SparkSession, store_dir: str, before: int | None = None) -> DataFrame | None:
     """Rows of the newest complete version (below ``before`` when given); None
-    when the store does not exist yet.  The version is chosen by a scalar
-    subquery, so reading costs no separate job."""
+    when the store does not exist yet.
+
+    With ``before``, version ``before - 1`` is tried first by its own path, so
+    a store kept by a long-running stream is not rescanned on every batch; only
+    when that version is missing or half written are all versions scanned,
+    and then the version is chosen by a scalar subquery inside the read.
+    """
+    if before is not None and before > 0:
+        previous = _version(spark, store_dir, before - 1)
+        if previous is not None:
+            return previous
     store = _versions(spark, store_dir)
     if store is None:
         return None
