@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrank.operators.formatting import format_records
@@ -26,19 +26,7 @@ def write_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         folder,
         order_by=[F.asc_nulls_first("series_key"), F.asc_nulls_first("t"), F.asc("point_id")],
     )
-    back = read_lines(spark, folder)
-    return global_positions(back)
-
-
-def global_positions(lines: DataFrame) -> DataFrame:
-    """Position of each line when the files are read in name order and their
-    lines concatenated: a small per-file count table gives each file's offset."""
-    sizes = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "file_name",
-        F.coalesce(F.sum("_n").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    return lines.join(offsets, "file_name").select((F.col("line_no") + F.col("_off")).alias("pos"), "line")
+    return read_lines(spark, folder, numbering="folder").select("pos", "line")
 
 
 WRITE_LINES_SQL = """

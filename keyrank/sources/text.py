@@ -32,32 +32,39 @@ def _root_path(path: str) -> str:
     return os.path.abspath(path).rstrip("/")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read every text file below ``path`` as rows of ``file_name`` (relative
-    to ``path``), ``line_no`` (1-based within the file) and ``line``.
+def read_lines(spark: SparkSession, path: str, numbering: str = "file") -> DataFrame:
+    """Read every text file below ``path`` as one row per line.
 
-    LF, CR LF and CR all end a line, a missing final line break is accepted,
-    and blank lines are kept verbatim.
+    With ``numbering="file"`` the rows are ``file_name`` (relative to
+    ``path``), ``line_no`` (1-based within the file) and ``line``.  With
+    ``numbering="folder"`` they are ``file_name``, ``pos`` (1-based position
+    when the files are read in name order and their lines concatenated) and
+    ``line``.  LF, CR LF and CR all end a line, a missing final line break is
+    accepted, and blank lines are kept verbatim.
     """
     root = _root_path(path) + "/"
+    # The metadata path is percent-encoded; keep literal '+' out of form decoding.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .text(path)
         .select(
-            F.col("_metadata.file_path").alias("_file"),
+            decoded.alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_ord"),
             F.col("value").alias("line"),
         )
     )
-    numbered = ordered_positions(raw, groups=["_file"], pieces=["_block"], order=["_ord"], pos="line_no")
-    # The metadata path is percent-encoded; keep literal '+' out of form decoding.
-    decoded = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
-    start = F.locate(root, decoded)
-    file_name = F.expr("substr(url_decode(replace(_file, '+', '%2B')), _start + _skip)")
-    return numbered.withColumn("_start", start).withColumn("_skip", F.lit(len(root))).select(
-        file_name.alias("file_name"), "line_no", "line"
-    )
+    file_col = F.col("_file")
+    relative = file_col.substr(F.locate(root, file_col) + F.lit(len(root)), F.lit(1 << 30))
+    named = raw.select(relative.alias("file_name"), "_block", "_ord", "line")
+    if numbering == "file":
+        numbered = ordered_positions(named, groups=["file_name"], pieces=["_block"], order=["_ord"], pos="line_no")
+        return numbered.select("file_name", "line_no", "line")
+    if numbering == "folder":
+        numbered = ordered_positions(named, groups=[], pieces=["file_name", "_block"], order=["_ord"], pos="pos")
+        return numbered.select("file_name", "pos", "line")
+    raise ValueError(f"numbering must be 'file' or 'folder', not {numbering!r}")
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line", order_by: Sequence[Column | str] = ()) -> None:

@@ -46,3 +46,5 @@ def test_write_lines_orders_files_by_name(spark, scratch):
     assert len(files) > 1
     text = "".join(open(os.path.join(folder, f)).read() for f in files)
     assert text == "".join(f"{k:05d}\n" for k in range(5000))
+    back = read_lines(spark, folder, numbering="folder").orderBy("pos").collect()
+    assert [(r.pos, r.line) for r in back] == [(k + 1, f"{k:05d}") for k in range(5000)]
