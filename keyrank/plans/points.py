@@ -246,5 +246,11 @@ def approx_distinct_series_keys(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_heavy_series_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keys holding at least 1% of the points, with approximate counts."""
+    """Keys holding at least 1% of the points, with their counts."""
     return sketches.heavy_hitters(_points(spark, tables_dir), "series_key", min_share=0.01, counters=1999)
+
+
+APPROX_HEAVY_SERIES_KEYS_SQL = """
+WITH c AS (SELECT series_key, count(*) AS n_est FROM series_points WHERE series_key IS NOT NULL GROUP BY series_key)
+SELECT series_key, n_est FROM c WHERE n_est >= 0.01 * (SELECT sum(n_est) FROM c)
+"""

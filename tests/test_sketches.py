@@ -17,15 +17,18 @@ def test_heavy_hitters_meet_the_bounds(spark):
     keys += [f"tail{rnd.randint(0, 5000)}" for _ in range(30000)] + [None] * 500
     rnd.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "series_key string").repartition(6)
-    got = {r.series_key: r.n_est for r in sketches.heavy_hitters(df, "series_key", counters=999).collect()}
     counts = Counter(k for k in keys if k is not None)
     n = sum(counts.values())
-    for key, c in counts.items():
-        if c >= 0.01 * n:
-            assert key in got
-        if key in got:
-            assert c >= (0.01 - 1 / 1000) * n
-            assert abs(got[key] - c) <= n / 1000
+    for method in ("summary", "aggregate"):
+        got = {r.series_key: r.n_est for r in sketches.heavy_hitters(df, "series_key", counters=999, method=method).collect()}
+        for key, c in counts.items():
+            if c >= 0.01 * n:
+                assert key in got
+            if key in got:
+                assert c >= (0.01 - 1 / 1000) * n
+                assert abs(got[key] - c) <= n / 1000
+        if method == "aggregate":
+            assert got == {k: c for k, c in counts.items() if c >= 0.01 * n}
 
 
 def test_quantiles_and_distinct_counts(spark):
