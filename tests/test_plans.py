@@ -20,7 +20,18 @@ def test_native_operators_stay_in_the_jvm(spark, tables):
 
 def test_ranking_plans_limit_before_shuffling(spark, tables):
     assert "TakeOrderedAndProject" in _plan(items.top_n(spark, tables))
-    assert "WindowGroupLimit" in _plan(items.top_n_per_group(spark, tables))
+    for query in (items.top_n, items.top_n_per_group, items.top_n_per_group_large):
+        plan = _plan(query(spark, tables))
+        early = [line for line in plan.split("\n") if "WindowGroupLimit" in line and "dense_rank" in line and "Partial" in line]
+        assert early, query.__name__
+
+
+def test_filters_reach_the_scan(spark, tables):
+    plan = _plan(points.late_points_report(spark, tables))
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    pushed = scan.split("PushedFilters: [")[1].split("]")[0]
+    assert "IsNotNull(t)" in pushed
+    assert "ReadSchema: struct<point_id:bigint,series_key:string,t:int,arrived_at:timestamp>" in scan
 
 
 def test_scans_read_only_needed_columns(spark, tables):
