@@ -17,9 +17,10 @@ Plans, as Spark runs them:
   deduplication then runs on the survivors without another exchange.  On 20
   million records with nearly all (group, weight) pairs distinct this halved
   the per-group ranking time compared with deduplicating first.
-* Records tied on a top weight all survive the early limit and collapse in the
-  deduplication, so a top weight repeated by a large share of all records
-  passes through the task of its group.
+* Records tied on a top weight all survive the early limit, but they are
+  spread by input partition and collapse in the deduplication's partial
+  aggregate, so even a record repeated by a third of all rows never reaches
+  a single task.
 * :func:`merge_top_n` combines rankings computed separately.  Because a weight
   in the overall top ``n`` is in the top ``n`` of every part holding it, and the
   sequence value travels with it, the merge is exact, associative and
@@ -46,22 +47,26 @@ def dedup_by_weight(df: DataFrame, weight: str, id: str, seq: str, by: Sequence[
 
 
 def keep_top_distinct(df: DataFrame, weight: str, n: int, by: Sequence[str] = ()) -> DataFrame:
-    """Keep only rows whose weight is among the ``n`` largest distinct weights
-    of their ``by`` group (NULL weights dropped).
-
-    ``dense_rank() <= n`` ranks distinct weights, and Spark applies it to each
-    input partition before the shuffle (a partial ``WindowGroupLimit``), which
-    is exact: a weight in a group's top ``n`` is in the top ``n`` of every
-    partition holding it.  Beyond ``spark.sql.optimizer.windowGroupLimitThreshold``
+    """Keep only rows that may matter for the ``n`` largest distinct weights of
+    their ``by`` group (NULL weights dropped).
+
+    ``dense_rank() <= n`` ranks distinct weights.  It is evaluated per group
+    *and input partition*: a weight in a group's top ``n`` is in the top ``n``
+    of every subset of the group holding it, so the filter is exact, and Spark
+    applies it before the shuffle (a partial ``WindowGroupLimit``).  Keying it
+    by the input partition also spreads the survivors: records tied on a top
+    weight (redelivered copies, say) go to as many tasks as there were input
+    partitions, where the following deduplication collapses them before any
+    further shuffle.  Beyond ``spark.sql.optimizer.windowGroupLimitThreshold``
     the limit would not run early, so larger ``n`` leave the input unchanged.
     """
     threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     present = df.where(F.col(weight).isNotNull())
     if n > threshold:
         return present
-    order = F.desc(weight)
-    w = Window.partitionBy(*by).orderBy(order) if by else Window.orderBy(order)
-    return present.withColumn("_dense", F.dense_rank().over(w)).where(F.col("_dense") <= n).drop("_dense")
+    slotted = present.withColumn("_slot", F.spark_partition_id())
+    w = Window.partitionBy(*by, "_slot").orderBy(F.desc(weight))
+    return slotted.withColumn("_dense", F.dense_rank().over(w)).where(F.col("_dense") <= n).drop("_dense", "_slot")
 
 
 def top_n(df: DataFrame, weight: str, id: str, seq: str, n: int = 10, rnk: str = "rnk") -> DataFrame:
