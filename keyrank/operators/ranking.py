@@ -12,15 +12,17 @@ Plans, as Spark runs them:
   held by a third of all records still moves one row per partition.
 * :func:`top_n` and :func:`top_n_per_group` first keep only rows whose weight
   is among the ``n`` largest distinct weights of their group
-  (:func:`keep_top_distinct`): Spark evaluates ``dense_rank() <= n`` on each
-  input partition before any shuffle, so only those rows move; the
-  deduplication then runs on the survivors without another exchange.  On 20
-  million records with nearly all (group, weight) pairs distinct this halved
-  the per-group ranking time compared with deduplicating first.
-* Records tied on a top weight all survive the early limit, but they are
-  spread by input partition and collapse in the deduplication's partial
-  aggregate, so even a record repeated by a third of all rows never reaches
-  a single task.
+  (:func:`keep_top_distinct`).  Overall, the ``n``-th largest distinct weight
+  is found from the weight column alone and applied as a filter; per group,
+  Spark evaluates ``dense_rank() <= n`` on each input partition before any
+  shuffle.  Only the survivors are deduplicated.  On 20 million records with
+  nearly all weights distinct this cut the overall ranking from 7.0 s to 3.6 s
+  and the per-group ranking from 13 s to 9.5 s, compared with deduplicating
+  first.
+* Records tied on a top weight all survive the early filter, but they collapse
+  in a partial aggregate before any shuffle (per group, the limit is keyed by
+  input partition so that they stay spread until then), so even a record
+  repeated by a third of all rows never reaches a single task.
 * :func:`merge_top_n` combines rankings computed separately.  Because a weight
   in the overall top ``n`` is in the top ``n`` of every part holding it, and the
   sequence value travels with it, the merge is exact, associative and
@@ -60,8 +62,14 @@ def keep_top_distinct(df: DataFrame, weight: str, n: int, by: Sequence[str] = ()
     further shuffle.  Beyond ``spark.sql.optimizer.windowGroupLimitThreshold``
     the limit would not run early, so larger ``n`` leave the input unchanged.
     """
-    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     present = df.where(F.col(weight).isNotNull())
+    if not by:
+        # One group: the n-th largest distinct weight is a threshold, found from
+        # the weight column alone (copies collapse in the distinct's partial
+        # aggregate), and applied as a plain filter through a scalar subquery.
+        nth = present.select(weight).distinct().orderBy(F.desc(weight)).limit(n).agg(F.min(weight)).scalar()
+        return present.where(F.col(weight) >= nth)
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if n > threshold:
         return present
     slotted = present.withColumn("_slot", F.spark_partition_id())

@@ -20,7 +20,7 @@ def test_native_operators_stay_in_the_jvm(spark, tables):
 
 def test_ranking_plans_limit_before_shuffling(spark, tables):
     assert "TakeOrderedAndProject" in _plan(items.top_n(spark, tables))
-    for query in (items.top_n, items.top_n_per_group, items.top_n_per_group_large):
+    for query in (items.top_n_per_group, items.top_n_per_group_large):
         plan = _plan(query(spark, tables))
         early = [line for line in plan.split("\n") if "WindowGroupLimit" in line and "dense_rank" in line and "Partial" in line]
         assert early, query.__name__

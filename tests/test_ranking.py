@@ -77,3 +77,21 @@ def test_per_group_ranking_is_independent_of_partitioning(spark):
     again = sorted((tuple(r) for r in ranking.top_n_per_group(df.repartition(7), "grp", "weight", "id", "seq", n=5).collect()), key=str)
     assert base == again
     assert {r[0] for r in base} == {"g", "G", "g ", None}
+
+
+def test_heavily_copied_top_record_gives_the_same_ranking(spark):
+    rnd = random.Random(21)
+    # Made-up records; one top record is redelivered hundreds of times.
+    rows = [(f"i{k}", rnd.randint(0, 10_000), k) for k in range(2000)]
+    rows += [("hot", 50_000, 99_999)] * 700
+    df = spark.createDataFrame(rows, ITEMS).repartition(5)
+    best: dict = {}
+    for i, w, s in set(rows):
+        if w not in best or s > best[w][1]:
+            best[w] = (i, s)
+    want = [(w, best[w][0]) for w in sorted(best, reverse=True)[:10]]
+    got = [(r.weight, r.id) for r in ranking.top_n(df, "weight", "id", "seq").orderBy("rnk").collect()]
+    assert got == want
+    grouped = df.withColumn("grp", F.when(F.col("seq") % 2 == 0, "even").otherwise("odd"))
+    per = ranking.top_n_per_group(grouped, "grp", "weight", "id", "seq", n=3).where("grp = 'odd'").orderBy("rnk")
+    assert [r.weight for r in per.collect()][0] == 50_000
