@@ -52,7 +52,10 @@ def keep_top_distinct(df: DataFrame, weight: str, n: int, by: Sequence[str] = ()
     """Keep only rows that may matter for the ``n`` largest distinct weights of
     their ``by`` group (NULL weights dropped).
 
-    ``dense_rank() <= n`` ranks distinct weights.  It is evaluated per group
+    Without groups, the rows at or above the ``n``-th largest distinct weight
+    are kept; that threshold comes from the weight column alone.
+
+    With groups, ``dense_rank() <= n`` ranks distinct weights.  It is evaluated per group
     *and input partition*: a weight in a group's top ``n`` is in the top ``n``
     of every subset of the group holding it, so the filter is exact, and Spark
     applies it before the shuffle (a partial ``WindowGroupLimit``).  Keying it
@@ -60,7 +63,8 @@ def keep_top_distinct(df: DataFrame, weight: str, n: int, by: Sequence[str] = ()
     weight (redelivered copies, say) go to as many tasks as there were input
     partitions, where the following deduplication collapses them before any
     further shuffle.  Beyond ``spark.sql.optimizer.windowGroupLimitThreshold``
-    the limit would not run early, so larger ``n`` leave the input unchanged.
+    the limit would not run early, so larger ``n`` leave grouped input
+    unchanged.
     """
     present = df.where(F.col(weight).isNotNull())
     if not by:
@@ -77,20 +81,26 @@ def keep_top_distinct(df: DataFrame, weight: str, n: int, by: Sequence[str] = ()
     return slotted.withColumn("_dense", F.dense_rank().over(w)).where(F.col("_dense") <= n).drop("_dense", "_slot")
 
 
-def top_n(df: DataFrame, weight: str, id: str, seq: str, n: int = 10, rnk: str = "rnk") -> DataFrame:
+def top_n(
+    df: DataFrame, weight: str, id: str, seq: str, n: int = 10, rnk: str = "rnk", early: bool = True
+) -> DataFrame:
     """The ``n`` largest distinct weights, ``rnk`` 1 being the largest, each with
     the id of its latest record.  Rows are returned in ``rnk`` order; listings
-    that run smallest first order by ``rnk`` descending."""
-    top = dedup_by_weight(keep_top_distinct(df, weight, n), weight, id, seq).orderBy(F.desc(weight)).limit(n)
+    that run smallest first order by ``rnk`` descending.  ``early=False`` skips
+    :func:`keep_top_distinct`, for inputs that are already small."""
+    kept = keep_top_distinct(df, weight, n) if early else df
+    top = dedup_by_weight(kept, weight, id, seq).orderBy(F.desc(weight)).limit(n)
     return top.select(F.row_number().over(Window.orderBy(F.desc(weight))).alias(rnk), weight, id, seq)
 
 
 def top_n_per_group(
-    df: DataFrame, group: str, weight: str, id: str, seq: str, n: int = 10, rnk: str = "rnk"
+    df: DataFrame, group: str, weight: str, id: str, seq: str, n: int = 10, rnk: str = "rnk", early: bool = True
 ) -> DataFrame:
     """For each value of ``group`` (NULL forming its own group), the ``n``
-    largest distinct weights with ``rnk`` 1 the largest."""
-    deduped = dedup_by_weight(keep_top_distinct(df, weight, n, by=[group]), weight, id, seq, by=[group])
+    largest distinct weights with ``rnk`` 1 the largest.  ``early=False``
+    skips :func:`keep_top_distinct`, for inputs that are already small."""
+    kept = keep_top_distinct(df, weight, n, by=[group]) if early else df
+    deduped = dedup_by_weight(kept, weight, id, seq, by=[group])
     w = Window.partitionBy(group).orderBy(F.desc(weight))
     return deduped.withColumn(rnk, F.row_number().over(w)).where(F.col(rnk) <= n).select(group, rnk, weight, id, seq)
 
@@ -107,7 +117,7 @@ def merge_top_n(rankings: Sequence[DataFrame] | DataFrame, weight: str, id: str,
         combined = parts[0]
         for p in parts[1:]:
             combined = combined.unionByName(p)
-    return top_n(combined.select(weight, id, seq), weight, id, seq, n=n, rnk=rnk)
+    return top_n(combined.select(weight, id, seq), weight, id, seq, n=n, rnk=rnk, early=False)
 
 
 def take_first(df: DataFrame, seq: str, n: int = 5) -> DataFrame:

@@ -84,12 +84,13 @@ def read_ranking(spark: SparkSession, store_dir: str, before: int | None = None)
 
 
 def top_distinct(
-    df: DataFrame, weight: str, id: str, seq: str, n: int, by: Sequence[str] = (), rnk: str = "rnk"
+    df: DataFrame, weight: str, id: str, seq: str, n: int, by: Sequence[str] = (), rnk: str = "rnk", early: bool = True
 ) -> DataFrame:
     """The ``n`` largest distinct weights (per ``by`` group), each with the id
     of its largest ``seq``; ``rnk`` 1 is the largest."""
     by = list(by)
-    deduped = dedup_by_weight(keep_top_distinct(df, weight, n, by=by), weight, id, seq, by=by)
+    kept = keep_top_distinct(df, weight, n, by=by) if early else df
+    deduped = dedup_by_weight(kept, weight, id, seq, by=by)
     w = Window.partitionBy(*by).orderBy(F.desc(weight)) if by else Window.orderBy(F.desc(weight))
     return deduped.withColumn(rnk, F.row_number().over(w)).where(F.col(rnk) <= n).select(*by, rnk, weight, id, seq)
 
@@ -116,7 +117,7 @@ def merge_into_ranking(
     previous = read_ranking(spark, store_dir, before=version)
     if previous is not None:
         current = current.unionByName(previous.select(*cols))
-    merged = top_distinct(current, weight, id, seq, n, by)
+    merged = top_distinct(current, weight, id, seq, n, by, early=False)
     merged = merged.withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy())).withColumn(
         "version", F.lit(version).cast("long")
     )
