@@ -185,3 +185,18 @@ def test_late_points_after_an_hour_closed_are_dropped(spark, run_dir):
     assert got[0] == (2, 3)
     assert got[5 * 3600] == (2, 7)
     assert 9 * 3600 not in got
+
+
+def test_continuous_trigger_picks_up_new_files(spark, run_dir):
+    recs = _records(spark, seed=13)
+    landing, store, ckpt = (os.path.join(run_dir, d) for d in ("landing", "store", "ckpt"))
+    _land(recs.where(F.col("rec_id") < 300), landing, 0)
+    query = item_streams.start_top_n(spark, landing, store, ckpt, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _land(recs.where(F.col("rec_id") >= 300), landing, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = sorted(map(tuple, top_n(recs, "weight", "item_id", "rec_id").select("rnk", "weight", "item_id").collect()), key=str)
+    assert sorted(map(tuple, item_streams.current_ranking(spark, store).collect()), key=str) == want
