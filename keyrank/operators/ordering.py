@@ -29,6 +29,7 @@ def ordered_positions(
     order: Sequence[str],
     pos: str = "pos",
     carry: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group of ``groups``.
 
@@ -40,22 +41,29 @@ def ordered_positions(
 
     For each column ``c`` in ``carry`` a column ``prev_c`` holds its value on
     the previous row of the group (NULL on the first row).
+
+    With ``weight``, each row stands for that many identical rows: ``pos`` is
+    the position of the last of them (see :func:`expand_copies`).
     """
     groups, pieces, order = list(groups), list(pieces), list(order)
     piece_cols = groups + pieces
     within = Window.partitionBy(*piece_cols).orderBy(*order)
+    if weight:
+        running = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    else:
+        running = F.row_number().over(within)
     if not pieces:
-        out = df.withColumn(pos, F.row_number().over(within).cast("long"))
+        out = df.withColumn(pos, running.cast("long"))
         for c in carry:
             out = out.withColumn(f"prev_{c}", F.lag(c).over(within))
         return out
-    numbered = df.withColumn("_rn", F.row_number().over(within))
+    numbered = df.withColumn("_rn", running)
     for c in carry:
         numbered = numbered.withColumn(f"_lag_{c}", F.lag(c).over(within))
 
     # Piece sizes and last values: a partial aggregate over the input, whose
     # shuffle carries one row per piece and task.
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
+    aggs: list[Column] = [(F.sum(weight) if weight else F.count(F.lit(1))).alias("_n")]
     if carry:
         aggs.append(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
     sizes = df.groupBy(*piece_cols).agg(*aggs)
@@ -79,6 +87,33 @@ def ordered_positions(
     return out.drop(*drop)
 
 
+def expand_copies(df: DataFrame, pos: str, copies: str, chunk_rows: int = 1_000_000) -> DataFrame:
+    """Turn rows that stand for ``copies`` identical rows, ``pos`` being the
+    position of the last, back into one row per copy with consecutive
+    positions.  Rows standing for more than ``chunk_rows`` copies are first
+    cut into chunks that are spread over the cluster, so a row copied a third
+    of all times is expanded by many tasks."""
+    first = F.col(pos) - F.col(copies) + F.lit(1)
+    light = df.where(F.col(copies) <= F.lit(chunk_rows)).withColumn(pos, F.explode(F.sequence(first, F.col(pos))))
+    heavy = (
+        df.where(F.col(copies) > F.lit(chunk_rows))
+        .withColumn("_first", first)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(copies) - 1) / F.lit(chunk_rows)))))
+        .repartition("_first", "_chunk")
+        .withColumn(
+            pos,
+            F.explode(
+                F.sequence(
+                    F.col("_first") + F.col("_chunk") * F.lit(chunk_rows),
+                    F.least(F.col(pos), F.col("_first") + (F.col("_chunk") + F.lit(1)) * F.lit(chunk_rows) - F.lit(1)),
+                )
+            ),
+        )
+        .drop("_first", "_chunk")
+    )
+    return light.unionByName(heavy).drop(copies)
+
+
 def density_pieces(
     df: DataFrame,
     groups: Sequence[str],
@@ -124,8 +159,9 @@ def density_pieces(
     table = df.sparkSession.createDataFrame(found, large.schema)
     joined = df.join(F.broadcast(table), on=groups, how="left")
     bucket = F.floor((v.cast("long") - F.col("_lo")) / F.col("_width"))
-    assigned = F.when(v.isNull(), F.lit(-1)).when(F.col("_width").isNull(), F.lit(0)).otherwise(bucket)
-    return joined.withColumn(piece, assigned.cast("long")).drop("_lo", "_width"), [piece]
+    assigned = F.when(F.col("_width").isNull(), F.lit(0)).when(v.isNull(), F.lit(-1)).otherwise(bucket)
+    marked = joined.withColumn(piece, assigned.cast("long")).withColumn(f"{piece}_large", F.col("_width").isNotNull())
+    return marked.drop("_lo", "_width"), [piece]
 
 
 def nullable_key(value: Column, fill: object, name: str) -> list[Column]:

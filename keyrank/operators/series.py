@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyrank.operators.ordering import density_pieces, nullable_key, ordered_positions
+from keyrank.operators.ordering import density_pieces, expand_copies, nullable_key, ordered_positions
 
 # Piece for NULL times: before every real time bucket.
 _NULL_TIME_PIECE = -(1 << 62)
@@ -106,6 +106,7 @@ def secondary_sort_rows(
     pos: str = "pos",
     rows_per_piece: int | None = 4_000_000,
     piece_span: int | None = None,
+    chunk_rows: int = 1_000_000,
 ) -> DataFrame:
     """The secondary sort as one row per point with its 1-based position
     ``pos`` within its key.
@@ -113,15 +114,37 @@ def secondary_sort_rows(
     Keys with more than ``rows_per_piece`` rows are cut into time buckets sized
     to their row count and numbered in parallel, so a key holding a large share
     of the rows is not sorted by a single task (see
-    :func:`keyrank.operators.ordering.density_pieces`).  ``piece_span`` cuts
-    every key into fixed time buckets instead; with neither, each key is
-    numbered by one window.
+    :func:`keyrank.operators.ordering.density_pieces`).  Within those keys,
+    identical rows (redelivered copies) are first collapsed map-side into one
+    row with a count, numbered as a block of consecutive positions, and
+    expanded again in chunks of ``chunk_rows``, so even one point copied a third
+    of all times is spread over many tasks.  ``piece_span`` cuts every key into
+    fixed time buckets instead; with neither, each key is numbered by one
+    window.  All columns must be groupable.
     """
+    columns = df.columns
     keyed = df.select("*", *nullable_key(F.col(key), "", "_k"), *nullable_key(F.col(time), 0, "_t"))
-    order = ["_t_nn", "_t_v", seq]
-    keyed, pieces = _split(keyed, ["_k_nn", "_k_v"], time, piece_span, rows_per_piece)
-    out = ordered_positions(keyed, groups=["_k_nn", "_k_v"], pieces=pieces, order=order, pos=pos)
-    return out.withColumn(pos, F.col(pos).cast("int")).drop("_k_nn", "_k_v", "_t_nn", "_t_v", *pieces)
+    groups, order = ["_k_nn", "_k_v"], ["_t_nn", "_t_v", seq]
+    helpers = [*groups, "_t_nn", "_t_v"]
+    if rows_per_piece and not piece_span:
+        keyed, pieces = density_pieces(keyed, groups, time, rows_per_piece)
+        if pieces:
+            large = keyed.where(F.col("_piece_large")).drop("_piece_large")
+            small = keyed.where(~F.col("_piece_large")).drop("_piece_large", "_piece")
+            collapsed = large.groupBy(*large.columns).agg(F.count(F.lit(1)).alias("_copies"))
+            numbered = ordered_positions(collapsed, groups=groups, pieces=pieces, order=order, pos=pos, weight="_copies")
+            expanded = expand_copies(numbered, pos, "_copies", chunk_rows).drop(*pieces)
+            rest = ordered_positions(small, groups=groups, pieces=[], order=order, pos=pos)
+            out = expanded.unionByName(rest)
+            return out.withColumn(pos, F.col(pos).cast("int")).select(*columns, pos)
+        return _number(keyed, groups, [], order, pos).select(*columns, pos)
+    keyed, pieces = _split(keyed, groups, time, piece_span, None)
+    return _number(keyed, groups, pieces, order, pos).select(*columns, pos)
+
+
+def _number(keyed: DataFrame, groups: list[str], pieces: list[str], order: list[str], pos: str) -> DataFrame:
+    out = ordered_positions(keyed, groups=groups, pieces=pieces, order=order, pos=pos)
+    return out.withColumn(pos, F.col(pos).cast("int"))
 
 
 def distinct_points(df: DataFrame, columns: Sequence[str]) -> DataFrame:

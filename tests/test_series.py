@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from keyrank.operators import formatting, series
@@ -134,3 +136,19 @@ def test_array_sort_of_split_keys_matches_reference_sql(spark, tables):
     pts = read_table(spark, tables, "series_points").select("series_key", "t", "v", "point_id")
     got = series.secondary_sort(pts, "series_key", "t", "point_id", ["v"], rows_per_piece=150)
     assert_same_rows(spark_rows(got), duck_rows(tables, SECONDARY_SORT_SQL))
+
+
+def test_rows_form_splits_a_heavily_copied_point(spark):
+    rnd = random.Random(17)
+    # Made-up points: one point of the hot key is redelivered hundreds of times.
+    rows = [("hot", rnd.randint(0, 5000), rnd.randint(-9, 9), pid) for pid in range(600)]
+    rows += [("hot", 2500, 1, 10_000)] * 450 + [("cold", t, t, 20_000 + t) for t in range(30)]
+    rows += [(None, None, None, 30_000)] * 3
+    pts = spark.createDataFrame(rows, POINTS).repartition(4)
+    want = sorted(
+        map(tuple, series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=None).collect()), key=str
+    )
+    for chunk in (1_000_000, 40):
+        got = series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=100, chunk_rows=chunk)
+        assert got.columns == ["series_key", "t", "v", "point_id", "pos"]
+        assert sorted(map(tuple, got.collect()), key=str) == want
