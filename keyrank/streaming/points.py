@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyrank.operators.series import secondary_sort_rows
+from keyrank.plans.upsert import merge_points
 from keyrank.streaming.sources import POINT_SCHEMA, read_landed, start
 
 
@@ -39,16 +40,32 @@ def start_point_dedup(
     trigger: dict | None = None,
     max_files_per_batch: int | None = None,
     redelivery_window: str | None = None,
+    method: str = "state",
 ) -> StreamingQuery:
     """Append each distinct point of the stream to ``table_dir`` exactly once.
 
-    By default every point id is remembered for ever, since a redelivery may
-    come arbitrarily late.  When redeliveries are known to arrive within
+    With ``method="state"`` Spark's streaming deduplication remembers the ids.
+    By default every id is kept for ever, since a redelivery may come
+    arbitrarily late; when redeliveries are known to arrive within
     ``redelivery_window`` (for example ``"3 days"``) of the first delivery, ids
-    are forgotten once the arrival-time watermark passes them, which keeps the
-    state bounded.
+    are forgotten once the arrival-time watermark passes them.
+
+    With ``method="merge"`` each micro-batch is merged into the table with
+    :func:`keyrank.plans.upsert.merge_points`: copies collapse in the batch's
+    partial aggregate before any shuffle (so one point redelivered very often
+    never crowds a single task), the table itself is the memory of seen ids,
+    and only the id blocks the batch touches are read.  A replayed micro-batch
+    adds nothing.
     """
     points = read_landed(spark, landing_dir, POINT_SCHEMA, max_files_per_batch)
+    if method == "merge":
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            merge_points(spark, batch, table_dir)
+
+        return start(points.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), trigger)
+    if method != "state":
+        raise ValueError(f"method must be 'state' or 'merge', not {method!r}")
     writer = (
         _unique(points, redelivery_window)
         .writeStream.format("parquet")
@@ -60,7 +77,7 @@ def start_point_dedup(
 
 
 def clean_points(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The committed rows of a deduplicated points table."""
+    """The committed rows of a deduplicated points table (either method)."""
     return spark.read.parquet(table_dir).select("point_id", "series_key", "t", "v", "arrived_at")
 
 

@@ -43,15 +43,16 @@ def _land(df, landing, part):
     df.write.mode("errorifexists").parquet(os.path.join(landing, f"delivery={part:03d}"))
 
 
-def test_point_dedup_survives_restarts(spark, run_dir):
+@pytest.mark.parametrize("method", ["state", "merge"])
+def test_point_dedup_survives_restarts(spark, run_dir, method):
     pts = _points(spark)
     landing, table, ckpt = (os.path.join(run_dir, d) for d in ("landing", "table", "ckpt"))
     _land(pts.where("point_id < 200"), landing, 0)
-    point_streams.start_point_dedup(spark, landing, table, ckpt, max_files_per_batch=1).awaitTermination()
-    point_streams.start_point_dedup(spark, landing, table, ckpt).awaitTermination()
+    point_streams.start_point_dedup(spark, landing, table, ckpt, max_files_per_batch=1, method=method).awaitTermination()
+    point_streams.start_point_dedup(spark, landing, table, ckpt, method=method).awaitTermination()
     _land(pts.where("point_id >= 150"), landing, 1)
     _land(pts.where("point_id % 5 = 0"), landing, 2)
-    point_streams.start_point_dedup(spark, landing, table, ckpt, max_files_per_batch=1).awaitTermination()
+    point_streams.start_point_dedup(spark, landing, table, ckpt, max_files_per_batch=1, method=method).awaitTermination()
     got = point_streams.clean_points(spark, table)
     assert got.count() == pts.select("point_id").distinct().count() == got.select("point_id").distinct().count()
     want = sorted(map(tuple, secondary_sort_rows(pts.distinct(), "series_key", "t", "point_id").select("series_key", "pos", "t", "v", "point_id").collect()), key=str)
