@@ -1,10 +1,11 @@
 """Streaming jobs over landed time-series points.
 
-* :func:`start_point_dedup` passes each point on exactly once: Spark's
+* :func:`start_point_dedup` passes each point on exactly once: either Spark's
   streaming deduplication remembers every ``point_id`` in the state store
-  (a redelivery may come much later, so ids are never expired; use the RocksDB
-  state store provider for large state), and the file sink commits each
-  micro-batch once.  The same clean table backs :func:`sorted_series`, the
+  (a redelivery may come much later, so ids are kept unless a redelivery
+  window is given; use the RocksDB state store provider for large state) and
+  the file sink commits each micro-batch once, or each micro-batch is merged
+  into the table, which then is the memory of seen ids.  The same clean table backs :func:`sorted_series`, the
   secondary sort kept current as points arrive.
 * :func:`start_group_sizes` keeps running distinct-point counts per key in the
   state store and appends each micro-batch's changed counts to a changelog;
