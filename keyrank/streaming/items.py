@@ -38,7 +38,12 @@ def start_top_n(
     records = read_landed(spark, landing_dir, ITEM_SCHEMA, max_files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_ranking(spark, store_dir, batch_id, batch, "weight", "item_id", "rec_id", n=n, by=by)
+        # The ranking reads the micro-batch twice (threshold, then rows), so keep it.
+        kept = batch.persist()
+        try:
+            merge_into_ranking(spark, store_dir, batch_id, kept, "weight", "item_id", "rec_id", n=n, by=by)
+        finally:
+            kept.unpersist()
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return start(writer, trigger)
