@@ -18,3 +18,13 @@ def test_run_writes_the_result(spark, small_tables, scratch, capsys):
     out = os.path.join(scratch, "cli-top-n")
     assert main(["run", "items.top_n", "--tables", small_tables, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_run_prints_rows_and_rejects_unknown_jobs(spark, small_tables, capsys):
+    import pytest
+
+    assert main(["run", "lines.take_first", "--tables", small_tables, "--show", "5"]) == 0
+    out = capsys.readouterr().out
+    assert "line_id" in out and out.count("\n") >= 5
+    with pytest.raises(SystemExit):
+        main(["run", "lines.no_such_job", "--tables", small_tables])
