@@ -11,10 +11,13 @@
 4. Survivors are confirmed on their full shingle sets.
 
 Candidates of a bucket are not all paired.  First every member meets the bucket's
-smallest one, and the confirmed links form components.  Then only members outside
-the component of that smallest one meet the rest of the bucket.  Pairs left out
-lie within one component already, so the components are those of all links,
-while a bucket of n near copies costs about n comparisons instead of n squared.
+smallest one, and the confirmed links form components.  Members outside the
+component of that smallest one must still meet the others.  In a large group of near
+copies those are many pairs just below the threshold, so a pair must also share a
+rare shingle: with both sets in one order, rarest first, the first common shingle
+comes so early that enough shingles follow it to reach the threshold.  Heavily
+edited copies open with their own edits and meet nobody.  Pairs left out lie within
+one component or cannot be links, so the components are those of all links.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from keyrank.llm.words import chunks, shingle_hashes
 
 HASHES = 120
 BATCH = 24
+FREQUENCY_SLOTS = 1 << 16
 
 
 def _multipliers() -> np.ndarray:
@@ -89,6 +93,52 @@ def _signatures(shingle_words: int):
     return sign
 
 
+def _frequencies(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many documents hold shingles of each hash slot.  The number of slots is
+    fixed, so the array fits the driver and the tasks at any corpus size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(FREQUENCY_SLOTS, np.int64)
+        for batch in batches:
+            for part in chunks(batch.column(0).cast(pa.binary()).to_pylist()):
+                hashes = np.concatenate(shingle_hashes(part, shingle_words))
+                held += np.bincount((hashes % np.uint64(FREQUENCY_SLOTS)).astype(np.int64), minlength=FREQUENCY_SLOTS)
+        slots = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(held[slots])], ["slot", "n"])
+
+    total = np.zeros(FREQUENCY_SLOTS, np.int64)
+    for slot, n in texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        total[slot] = n
+    return total
+
+
+def _rare_shingles(docs: DataFrame, frequencies: np.ndarray, shingle_words: int, similarity: float) -> DataFrame:
+    """(doc_id, shingle, place, size) for the rarest shingles of each text, as many
+    as can hold the first one in common with a document of the given similarity."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in chunks(batch.column(1).cast(pa.binary()).to_pylist()):
+                sets = shingle_hashes(part, shingle_words)
+                heads = [s[np.lexsort((s, frequencies[(s % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)]))] for s in sets]
+                heads = [h[: int((1 - similarity) * len(h) + 1e-6) + 1] for h in heads]
+                lengths = [len(h) for h in heads]
+                ids = batch.column(0).slice(at, len(part)).to_numpy(zero_copy_only=False)
+                at += len(part)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(ids, lengths), pa.int64()),
+                        pa.array(np.concatenate(heads).view(np.int64)),
+                        pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in lengths]), pa.int32()),
+                        pa.array(np.repeat([len(s) for s in sets], lengths), pa.int32()),
+                    ],
+                    ["doc_id", "shingle", "place", "size"],
+                )
+
+    return docs.select("doc_id", "text").mapInArrow(rarest, "doc_id long, shingle long, place int, size int")
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, shingle_words: int, similarity: float, miss: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets reach ``similarity``."""
     needed = least_matches(similarity, miss)
@@ -186,12 +236,16 @@ def near_duplicates(
     first = connected_components(links)
     label = lambda df, of, to: df.join(first.toDF(of, "found"), of, "left").withColumn(to, F.coalesce("found", of)).drop("found")
     placed = materialise(label(label(members, "doc_id", "own"), "hub", "main"), "placed")
-    outside = placed.where("own != main").select("band", F.col("doc_id").alias("x"), F.col("own").alias("x_own"))
+    mixed = placed.where("own != main").select("band").distinct()
+    open_docs = placed.join(mixed, "band", "left_semi").groupBy("doc_id").agg(F.first("own").alias("own"), F.max(F.expr("own != main")).alias("outside"))
+    rare = _rare_shingles(texts.join(open_docs, "doc_id", "left_semi"), _frequencies(texts, shingle_words), shingle_words, similarity)
+    rare = materialise(rare.join(open_docs, "doc_id"), "rare-shingles")
+    x, y = rare.where("outside").alias("x"), rare.alias("y")
+    enough = similarity / (1 + similarity)
     rest = (
-        placed.where("doc_id != hub")
-        .join(outside, "band")
-        .where("own != x_own")
-        .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
+        x.join(y, F.expr(f"""x.shingle = y.shingle AND x.own != y.own
+            AND least(x.size - x.place, y.size - y.place) >= {enough} * (x.size + y.size) - 1e-6"""))
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
     found = connected_components(links.union(check(rest)))
