@@ -2,12 +2,48 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyrank.llm.decontamination import find_leaks
 from keyrank.llm.near_duplicates import near_duplicates
+from keyrank.llm.packing import pack_documents
+from keyrank.llm.site_lines import drop_boilerplate
+from keyrank.llm.toxicity import fit_severity, severity
 from keyrank.sources.tables import read_table
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of every document over links of 85% common three-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=3, similarity=0.85)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 1024 tokens, with a checksum of each piece."""
+    return packed_pieces(read_table(spark, tables_dir, "documents"))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Token pieces of ``docs`` and their places in sequences of 1024 tokens.  The
+    tokenizer file lies in the folder named by ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = pack_documents(docs, tokenizer, end_id=2, capacity=1024)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document repeats, word for word or with other parameters."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected toxicity grade of every document, from the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    return severity(docs, fit_severity(docs, read_table(spark, tables_dir, "labels")))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that more than 5% of its source's documents share."""
+    return drop_boilerplate(read_table(spark, tables_dir, "documents")).select("doc_id", "source", "n_lines_removed", "text")
