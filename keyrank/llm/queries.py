@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrank.llm.decontamination import find_leaks
+from keyrank.llm.line_quality import fit_quality, quality
 from keyrank.llm.near_duplicates import near_duplicates
+from keyrank.llm.neighbours import nearest_neighbours
 from keyrank.llm.packing import pack_documents
 from keyrank.llm.site_lines import drop_boilerplate
+from keyrank.llm.suffix_index import drop_repeats
 from keyrank.llm.toxicity import fit_severity, severity
+from keyrank.llm.url_filter import judge_urls
+from keyrank.llm.warc import archive_folder, read_archives, write_archives
 from keyrank.sources.tables import read_table
 
 
@@ -47,3 +52,40 @@ def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that more than 5% of its source's documents share."""
     return drop_boilerplate(read_table(spark, tables_dir, "documents")).select("doc_id", "source", "n_lines_removed", "text")
+
+
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block for the address of every page."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back from them."""
+    pages = read_table(spark, tables_dir, "pages")
+    return read_archives(write_archives(pages, archive_folder(pages)))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels")))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one, by id."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 100 bytes or more that occur earlier in the corpus."""
+    kept = drop_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -40,25 +40,23 @@ class SeverityModel:
         return _sigmoid(total - np.array(self.thresholds))
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 1.0, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(row: np.ndarray, word: np.ndarray, n_words: int, grades: np.ndarray, penalty: float = 1.0, steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
     """Weights and increasing thresholds of greatest penalised likelihood, by gradient
-    ascent with adaptive step sizes.  ``grades`` run from 0 and each occurs."""
+    ascent with adaptive step sizes.  Document ``row[i]`` holds ``word[i]``; ``grades``
+    run from 0 and each occurs."""
     n, top = len(grades), int(grades.max())
     above = np.array([(grades > k).mean() for k in range(top)])
-    theta = np.concatenate([np.zeros(x.shape[1]), np.log((1 - above) / above)])
+    theta = np.concatenate([np.zeros(n_words), np.log((1 - above) / above)])
     m = np.zeros_like(theta)
     v = np.zeros_like(theta)
     for step in range(1, steps + 1):
         w, cuts = theta[:-top], np.sort(theta[-top:])
-        upper = np.concatenate([cuts, [np.inf]])[grades]
-        lower = np.concatenate([[-np.inf], cuts])[grades]
-        eta = x @ w
-        fu, fl = _sigmoid(upper - eta), _sigmoid(lower - eta)
+        eta = np.bincount(row, w[word], n)
+        fu = _sigmoid(np.concatenate([cuts, [np.inf]])[grades] - eta)
+        fl = _sigmoid(np.concatenate([[-np.inf], cuts])[grades] - eta)
         p = np.maximum(fu - fl, 1e-9)
-        at = np.zeros(top + 2)
-        np.add.at(at, grades + 1, fu * (1 - fu) / p)
-        np.add.at(at, grades, -fl * (1 - fl) / p)
-        slope = np.concatenate([x.T @ (fu + fl - 1) - penalty * w, at[1:-1]]) / n
+        at = np.bincount(grades + 1, fu * (1 - fu) / p, top + 2) - np.bincount(grades, fl * (1 - fl) / p, top + 2)
+        slope = np.concatenate([np.bincount(word, (fu + fl - 1)[row], n_words) - penalty * w, at[1:-1]]) / n
         m = 0.9 * m + 0.1 * slope
         v = 0.99 * v + 0.01 * slope**2
         theta = np.concatenate([w, cuts]) + 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
@@ -102,13 +100,12 @@ def fit_severity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, vo
     known = F.array(*[F.lit(w) for w in place]) if place else F.array().cast("array<string>")
     rows = sample.select("toxic", F.array_intersect("words", known).alias("words")).collect()
     sample.unpersist()
-    x = np.zeros((len(rows), len(place)), np.float32)
-    for i, r in enumerate(rows):
-        x[i, [place[w] for w in r["words"]]] = 1
+    row = np.repeat(np.arange(len(rows)), [len(r["words"]) for r in rows])
+    word = np.array([place[w] for r in rows for w in r["words"]], np.int64)
     toxic = np.array([r["toxic"] for r in rows])
-    marks = x[:, strong].sum(axis=1)
+    marks = np.bincount(row, strong[word], len(rows))
     grades = toxic + (toxic * (marks > np.median(marks[toxic == 1]))).astype(int)
-    weights, thresholds = fit_ordinal(x, grades)
+    weights, thresholds = fit_ordinal(row, word, len(place), grades)
     return SeverityModel({w: float(weights[i]) for w, i in place.items()}, [float(t) for t in thresholds])
 
 
