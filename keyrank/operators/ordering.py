@@ -3,8 +3,8 @@
 ``row_number()`` over a window partitioned by key sorts every row of a key in
 a single task, so one hot key holding a large share of the data would stall
 the job.  :func:`ordered_positions` instead cuts each group into ordered
-*pieces* (a coarse prefix of the sort order, such as a time bucket or a file
-block), numbers the rows of each piece with a window, and adds the piece's
+*pieces* (a coarse prefix of the sort order, such as a range partition or a
+file block), numbers the rows of each piece with a window, and adds the piece's
 offset: the number of rows in earlier pieces of the same group.  The offsets
 come from a per-piece count table that is far smaller than the data and is
 cumulated with a second, small window.  The big side is shuffled once, on
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyrank.session import write_once
+
 
 def ordered_positions(
     df: DataFrame,
@@ -29,7 +31,6 @@ def ordered_positions(
     order: Sequence[str],
     pos: str = "pos",
     carry: Sequence[str] = (),
-    weight: str | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group of ``groups``.
 
@@ -41,17 +42,11 @@ def ordered_positions(
 
     For each column ``c`` in ``carry`` a column ``prev_c`` holds its value on
     the previous row of the group (NULL on the first row).
-
-    With ``weight``, each row stands for that many identical rows: ``pos`` is
-    the position of the last of them (see :func:`expand_copies`).
     """
     groups, pieces, order = list(groups), list(pieces), list(order)
     piece_cols = groups + pieces
     within = Window.partitionBy(*piece_cols).orderBy(*order)
-    if weight:
-        running = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    else:
-        running = F.row_number().over(within)
+    running = F.row_number().over(within)
     if not pieces:
         out = df.withColumn(pos, running.cast("long"))
         for c in carry:
@@ -63,7 +58,7 @@ def ordered_positions(
 
     # Piece sizes and last values: a partial aggregate over the input, whose
     # shuffle carries one row per piece and task.
-    aggs: list[Column] = [(F.sum(weight) if weight else F.count(F.lit(1))).alias("_n")]
+    aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
     if carry:
         aggs.append(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
     sizes = df.groupBy(*piece_cols).agg(*aggs)
@@ -87,81 +82,24 @@ def ordered_positions(
     return out.drop(*drop)
 
 
-def expand_copies(df: DataFrame, pos: str, copies: str, chunk_rows: int = 1_000_000) -> DataFrame:
-    """Turn rows that stand for ``copies`` identical rows, ``pos`` being the
-    position of the last, back into one row per copy with consecutive
-    positions.  Rows standing for more than ``chunk_rows`` copies are first
-    cut into chunks that are spread over the cluster, so a row copied a third
-    of all times is expanded by many tasks."""
-    first = F.col(pos) - F.col(copies) + F.lit(1)
-    light = df.where(F.col(copies) <= F.lit(chunk_rows)).withColumn(pos, F.explode(F.sequence(first, F.col(pos))))
-    heavy = (
-        df.where(F.col(copies) > F.lit(chunk_rows))
-        .withColumn("_first", first)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(copies) - 1) / F.lit(chunk_rows)))))
-        .repartition("_first", "_chunk")
-        .withColumn(
-            pos,
-            F.explode(
-                F.sequence(
-                    F.col("_first") + F.col("_chunk") * F.lit(chunk_rows),
-                    F.least(F.col(pos), F.col("_first") + (F.col("_chunk") + F.lit(1)) * F.lit(chunk_rows) - F.lit(1)),
-                )
-            ),
-        )
-        .drop("_first", "_chunk")
-    )
-    return light.unionByName(heavy).drop(copies)
+def range_pieces(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` dealt into pieces of about equal size along ``order``, their number in
+    the column ``_piece`` and a running id in ``_tie``.
 
+    The id breaks ties, so neither one time shared by most rows nor one row copied
+    many times makes a piece larger than others.  Range bounds come from a sample
+    that differs between runs of a plan, so the result is written once and all
+    later steps read it."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(parts, *order, "_tie")
+    return write_once(dealt.withColumn("_piece", F.spark_partition_id()), "range-pieces")
 
-def density_pieces(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    rows_per_piece: int = 4_000_000,
-    oversplit: int = 4,
-    piece: str = "_piece",
-    sized_by: DataFrame | None = None,
-) -> tuple[DataFrame, list[str]]:
-    """Cut large groups into order-preserving buckets of the numeric column
-    ``value``, sized to the group's row count; returns the DataFrame and the
-    piece columns to pass to :func:`ordered_positions`.
-
-    A first pass counts each group's rows and the range of ``value`` (a
-    two-phase aggregate that reads only those columns).  Groups with more than
-    ``rows_per_piece`` rows are cut into ``oversplit * rows / rows_per_piece``
-    equal-width buckets; every other group is one piece.  Rows with a NULL
-    ``value`` come first (piece -1).  The table of large groups has at most
-    ``total rows / rows_per_piece`` rows; it is fetched once, like the sample
-    behind a range partitioning, so every branch of the plan sees the same
-    pieces, and then broadcast.  Without large groups no piece column is
-    added and each group is numbered by one window.
-    """
-    groups = list(groups)
-    v = F.col(value)
-    large = (
-        df.where(v.isNotNull())
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias("_gn"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-        .where(F.col("_gn") > F.lit(rows_per_piece))
-        .select(
-            *groups,
-            F.col("_lo").cast("long").alias("_lo"),
-            (
-                F.floor((F.col("_hi").cast("long") - F.col("_lo")) / F.ceil(F.col("_gn") * F.lit(oversplit) / F.lit(rows_per_piece)))
-                + F.lit(1)
-            ).alias("_width"),
-        )
-    )
-    found = large.collect()
-    if not found:
-        return df, []
-    table = df.sparkSession.createDataFrame(found, large.schema)
-    joined = df.join(F.broadcast(table), on=groups, how="left")
-    bucket = F.floor((v.cast("long") - F.col("_lo")) / F.col("_width"))
-    assigned = F.when(F.col("_width").isNull(), F.lit(0)).when(v.isNull(), F.lit(-1)).otherwise(bucket)
-    marked = joined.withColumn(piece, assigned.cast("long")).withColumn(f"{piece}_large", F.col("_width").isNotNull())
-    return marked.drop("_lo", "_width"), [piece]
+
+def range_positions(df: DataFrame, groups: Sequence[str], order: Sequence[str], pos: str = "pos", carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`ordered_positions` over pieces of about equal size, whatever the sizes of
+    the groups.  One plan serves every input."""
+    pieces = range_pieces(df, [*groups, *order])
+    return ordered_positions(pieces, groups, ["_piece"], [*order, "_tie"], pos, carry).drop("_piece", "_tie")
 
 
 def nullable_key(value: Column, fill: object, name: str) -> list[Column]:

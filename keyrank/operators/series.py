@@ -20,17 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyrank.operators.ordering import density_pieces, expand_copies, nullable_key, ordered_positions
-
-# Piece for NULL times: before every real time bucket.
-_NULL_TIME_PIECE = -(1 << 62)
-
-
-def time_piece(time: str, span: int) -> Column:
-    """Coarse, order-preserving bucket of ``time`` used to split a hot key into
-    pieces that are sorted in parallel."""
-    return F.when(F.col(time).isNull(), F.lit(_NULL_TIME_PIECE)).otherwise(F.floor(F.col(time) / F.lit(span)))
-
+from keyrank.operators.ordering import nullable_key, range_positions
 
 def group_values(df: DataFrame, key: str, values: Sequence[str], points: str = "points", n: str = "n") -> DataFrame:
     """One row per key: ``n`` rows and ``points``, an unordered list of one
@@ -42,22 +32,12 @@ def group_values(df: DataFrame, key: str, values: Sequence[str], points: str = "
     )
 
 
-def secondary_sort(
-    df: DataFrame,
-    key: str,
-    time: str,
-    seq: str,
-    values: Sequence[str],
-    points: str = "points",
-    rows_per_piece: int | None = 4_000_000,
-) -> DataFrame:
+def secondary_sort(df: DataFrame, key: str, time: str, seq: str, values: Sequence[str], points: str = "points") -> DataFrame:
     """One row per key with ``points``: an array of ``struct(time, *values)`` in
     ascending time, NULL time first, equal times in ``seq`` order.
 
-    Keys with more than ``rows_per_piece`` rows are sorted as several time
-    pieces in parallel; the last step only concatenates the sorted pieces in
-    order.  The array still holds the whole key, so for very large keys the
-    one-row-per-point form :func:`secondary_sort_rows` is the one to use.
+    The array holds the whole key, so for very large keys the one-row-per-point
+    form :func:`secondary_sort_rows` is the one to use.
     """
     t = F.col(time)
     elem = F.struct(
@@ -66,85 +46,23 @@ def secondary_sort(
         F.col(seq).alias("_seq"),
         F.struct(t.alias(time), *[F.col(v) for v in values]).alias("_p"),
     )
-    keyed = df.select(*nullable_key(F.col(key), "", "_k"), elem.alias("_e"), t.alias("_time"))
-    keyed, pieces = _split(keyed, ["_k_nn", "_k_v"], "_time", None, rows_per_piece)
-    restore = F.when(F.col("_k_nn"), F.col("_k_v")).alias(key)
-    if not pieces:
-        ordered = F.array_sort(F.collect_list("_e"))
-        return keyed.groupBy("_k_nn", "_k_v").agg(F.transform(ordered, lambda x: x["_p"]).alias(points)).select(restore, points)
-    chunks = keyed.groupBy("_k_nn", "_k_v", *pieces).agg(
-        F.transform(F.array_sort(F.collect_list("_e")), lambda x: x["_p"]).alias("_chunk")
-    )
-    joined = chunks.groupBy("_k_nn", "_k_v").agg(
-        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct(*pieces, "_chunk"))), lambda c: c["_chunk"])).alias(points)
-    )
-    return joined.select(restore, points)
-
-
-def _split(
-    df: DataFrame,
-    groups: list[str],
-    time: str,
-    piece_span: int | None,
-    rows_per_piece: int | None,
-    sized_by: DataFrame | None = None,
-) -> tuple[DataFrame, list[str]]:
-    """Cut each group into ordered pieces: by row count (``rows_per_piece``),
-    by fixed time buckets (``piece_span``), or not at all."""
-    if rows_per_piece:
-        return density_pieces(df, groups, time, rows_per_piece, sized_by=sized_by)
-    if piece_span:
-        return df.withColumn("_piece", time_piece(time, piece_span)), ["_piece"]
-    return df, []
+    keyed = df.select(*nullable_key(F.col(key), "", "_k"), elem.alias("_e"))
+    ordered = F.array_sort(F.collect_list("_e"))
+    grouped = keyed.groupBy("_k_nn", "_k_v").agg(F.transform(ordered, lambda x: x["_p"]).alias(points))
+    return grouped.select(F.when(F.col("_k_nn"), F.col("_k_v")).alias(key), points)
 
 
-def secondary_sort_rows(
-    df: DataFrame,
-    key: str,
-    time: str,
-    seq: str,
-    pos: str = "pos",
-    rows_per_piece: int | None = 4_000_000,
-    piece_span: int | None = None,
-    chunk_rows: int = 1_000_000,
-) -> DataFrame:
+def secondary_sort_rows(df: DataFrame, key: str, time: str, seq: str, pos: str = "pos") -> DataFrame:
     """The secondary sort as one row per point with its 1-based position
     ``pos`` within its key.
 
-    Keys with more than ``rows_per_piece`` rows are cut into time buckets sized
-    to their row count and numbered in parallel, so a key holding a large share
-    of the rows is not sorted by a single task (see
-    :func:`keyrank.operators.ordering.density_pieces`).  Within those keys,
-    identical rows (redelivered copies) are first collapsed map-side into one
-    row with a count, numbered as a block of consecutive positions, and
-    expanded again in chunks of ``chunk_rows``, so even one point copied a third
-    of all times is spread over many tasks.  ``piece_span`` cuts every key into
-    fixed time buckets instead; with neither, each key is numbered by one
-    window.  All columns must be groupable.
+    The rows are dealt into ranges of about equal size and numbered there (see
+    :func:`keyrank.operators.ordering.range_positions`), so no task sorts more than
+    others, even if one key, one time or one copied point makes up most rows.
     """
-    columns = df.columns
     keyed = df.select("*", *nullable_key(F.col(key), "", "_k"), *nullable_key(F.col(time), 0, "_t"))
-    groups, order = ["_k_nn", "_k_v"], ["_t_nn", "_t_v", seq]
-    helpers = [*groups, "_t_nn", "_t_v"]
-    if rows_per_piece and not piece_span:
-        keyed, pieces = density_pieces(keyed, groups, time, rows_per_piece)
-        if pieces:
-            large = keyed.where(F.col("_piece_large")).drop("_piece_large")
-            small = keyed.where(~F.col("_piece_large")).drop("_piece_large", "_piece")
-            collapsed = large.groupBy(*large.columns).agg(F.count(F.lit(1)).alias("_copies"))
-            numbered = ordered_positions(collapsed, groups=groups, pieces=pieces, order=order, pos=pos, weight="_copies")
-            expanded = expand_copies(numbered, pos, "_copies", chunk_rows).drop(*pieces)
-            rest = ordered_positions(small, groups=groups, pieces=[], order=order, pos=pos)
-            out = expanded.unionByName(rest)
-            return out.withColumn(pos, F.col(pos).cast("int")).select(*columns, pos)
-        return _number(keyed, groups, [], order, pos).select(*columns, pos)
-    keyed, pieces = _split(keyed, groups, time, piece_span, None)
-    return _number(keyed, groups, pieces, order, pos).select(*columns, pos)
-
-
-def _number(keyed: DataFrame, groups: list[str], pieces: list[str], order: list[str], pos: str) -> DataFrame:
-    out = ordered_positions(keyed, groups=groups, pieces=pieces, order=order, pos=pos)
-    return out.withColumn(pos, F.col(pos).cast("int"))
+    out = range_positions(keyed, ["_k_nn", "_k_v"], ["_t_nn", "_t_v", seq], pos)
+    return out.withColumn(pos, F.col(pos).cast("int")).select(*df.columns, pos)
 
 
 def distinct_points(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -169,23 +87,14 @@ def first_last(df: DataFrame, key: str, time: str, seq: str, value: str) -> Data
     )
 
 
-def consecutive_deltas(
-    df: DataFrame,
-    key: str,
-    time: str,
-    seq: str,
-    value: str,
-    rows_per_piece: int | None = 4_000_000,
-    piece_span: int | None = None,
-) -> DataFrame:
+def consecutive_deltas(df: DataFrame, key: str, time: str, seq: str, value: str) -> DataFrame:
     """Each distinct point with a key and a time, numbered ``pos`` within its
     key in (time, seq) order, with ``dt`` and ``dv``: the change in time and
-    value since the previous point, as BIGINT (NULL at ``pos`` 1).  Keys are
-    cut into pieces as in :func:`secondary_sort_rows`."""
+    value since the previous point, as BIGINT (NULL at ``pos`` 1).  Rows are
+    dealt out as in :func:`secondary_sort_rows`."""
     timed = df.where(F.col(key).isNotNull() & F.col(time).isNotNull())
     pts = distinct_points(timed, [key, seq, time, value])
-    pts, pieces = _split(pts, [key], time, piece_span, rows_per_piece, sized_by=timed.select(key, time))
-    out = ordered_positions(pts, groups=[key], pieces=pieces, order=[time, seq], carry=[time, value])
+    out = range_positions(pts, [key], [time, seq], carry=[time, value])
     return out.select(
         key,
         F.col("pos").cast("int").alias("pos"),
@@ -258,13 +167,11 @@ def late_points(df: DataFrame, key: str, time: str, seq: str, arrived: str, epoc
     )
 
 
-def gap_report(
-    df: DataFrame, key: str, time: str, seq: str, value: str, min_gap: int = 3600, rows_per_piece: int | None = 4_000_000
-) -> DataFrame:
+def gap_report(df: DataFrame, key: str, time: str, seq: str, value: str, min_gap: int = 3600) -> DataFrame:
     """Per key with a time: ``n`` distinct timed points, ``n_gaps`` gaps between
     consecutive points longer than ``min_gap`` time units, and ``max_gap``, the
     longest gap (NULL for a single point): where a series went silent."""
-    deltas = consecutive_deltas(df, key, time, seq, value, rows_per_piece=rows_per_piece)
+    deltas = consecutive_deltas(df, key, time, seq, value)
     return deltas.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("dt") > F.lit(min_gap), True)).alias("n_gaps"),

@@ -19,9 +19,6 @@ TABLE = "series_points"
 # Time origin of ``t``.
 SERIES_EPOCH = "2026-11-01T00:00:00Z"
 
-# Keys with more rows than this are cut into pieces numbered in parallel.
-ROWS_PER_PIECE = 4_000_000
-
 
 def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TABLE)
@@ -48,7 +45,7 @@ FROM series_points GROUP BY series_key
 def secondary_sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secondary sort as one row per point with its 1-based ``pos``."""
     pts = _points(spark, tables_dir).select("series_key", "t", "v", "point_id")
-    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=ROWS_PER_PIECE)
+    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id")
     return rows.select("series_key", "pos", "t", "v", "point_id")
 
 
@@ -129,7 +126,7 @@ def series_consecutive_deltas(spark: SparkSession, tables_dir: str) -> DataFrame
     """Each distinct point in time order with the gap and change since the
     previous point of its key."""
     pts = _points(spark, tables_dir)
-    return series.consecutive_deltas(pts, "series_key", "t", "point_id", "v", rows_per_piece=ROWS_PER_PIECE).select(
+    return series.consecutive_deltas(pts, "series_key", "t", "point_id", "v").select(
         "series_key", "pos", "point_id", "t", "v", "dt", "dv"
     )
 
@@ -149,7 +146,7 @@ def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: distinct timed points, gaps of more than an hour between
     consecutive points, and the longest gap in seconds."""
     pts = _points(spark, tables_dir)
-    return series.gap_report(pts, "series_key", "t", "point_id", "v", min_gap=3600, rows_per_piece=ROWS_PER_PIECE)
+    return series.gap_report(pts, "series_key", "t", "point_id", "v", min_gap=3600)
 
 
 SERIES_GAP_REPORT_SQL = """

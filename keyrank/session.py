@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,3 +34,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/keyrank/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and return it as read from there, so that every
+    use sees the same rows in the same partitions and none is worked out twice."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -82,11 +82,11 @@ def clean_points(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select("point_id", "series_key", "t", "v", "arrived_at")
 
 
-def sorted_series(spark: SparkSession, table_dir: str, rows_per_piece: int | None = 4_000_000) -> DataFrame:
+def sorted_series(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every distinct point so far with its position in its key's time order
     (NULL time first, equal times by point id)."""
     pts = clean_points(spark, table_dir)
-    rows = secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=rows_per_piece)
+    rows = secondary_sort_rows(pts, "series_key", "t", "point_id")
     return rows.select("series_key", "pos", "t", "v", "point_id")
 
 
@@ -130,7 +130,8 @@ def start_time_buckets(
     of values), emitted once the watermark closes each hour.
 
     A point's event time is ``epoch`` plus ``t`` seconds; the watermark trails
-    the largest event time seen by ``delay``.
+    the largest event time seen by ``delay``.  Copies count once.  A late point
+    still counts as long as its hour is open.
     """
     points = read_landed(spark, landing_dir, POINT_SCHEMA, max_files_per_batch)
     timed = points.where(F.col("series_key").isNotNull() & F.col("t").isNotNull()).withColumn(
@@ -138,8 +139,10 @@ def start_time_buckets(
     )
     hourly = (
         timed.withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["point_id"])
-        .groupBy(F.window("event_time", "1 hour"), "series_key")
+        .withColumn("window", F.window("event_time", "1 hour"))
+        .drop("event_time")
+        .dropDuplicates(["window", "point_id"])
+        .groupBy("window", "series_key")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count("v").alias("n_v"),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from keyrank.operators.ordering import nullable_key, range_pieces
 from keyrank.operators import formatting, series
 from keyrank.operators.ranking import take_first
 from keyrank.sources.lines import parse_series
@@ -46,7 +48,7 @@ def test_equal_times_keep_input_order_and_values_never_break_ties(spark):
     )
     got = series.secondary_sort(pts, "series_key", "t", "point_id", ["v"]).first().points
     assert [(p.t, p.v) for p in got] == [(1, 5), (2, 9), (2, 1), (2, 9)]
-    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=None, piece_span=1).orderBy("pos").collect()
+    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id").orderBy("pos").collect()
     assert [(r.pos, r.t, r.v) for r in rows] == [(1, 1, 5), (2, 2, 9), (3, 2, 1), (4, 2, 9)]
 
 
@@ -72,8 +74,8 @@ def test_rows_form_flattens_the_array_form_under_any_partitioning(spark):
         r.series_key: [(p.t, p.v) for p in r.points]
         for r in series.secondary_sort(pts, "series_key", "t", "point_id", ["v"]).collect()
     }
-    for rows, span, parts in ((None, None, 3), (None, 1000, 5), (None, 7, 8), (50, None, 4), (400, None, 2)):
-        flat = series.secondary_sort_rows(pts.repartition(parts), "series_key", "t", "point_id", rows_per_piece=rows, piece_span=span)
+    for parts in (1, 3, 8):
+        flat = series.secondary_sort_rows(pts.repartition(parts), "series_key", "t", "point_id")
         by_key: dict = {}
         for r in flat.orderBy("series_key", "pos").collect():
             by_key.setdefault(r.series_key, []).append((r.pos, r.t, r.v))
@@ -88,8 +90,8 @@ def test_consecutive_deltas_cross_piece_boundaries(spark):
     rows += [("k", 90, 4, 2), ("j", 3, 3, 99), ("k", None, 1, 100), (None, 1, 1, 101)]
     pts = spark.createDataFrame(rows, POINTS)
     outs = []
-    for rows, span in ((None, 100), (1, None), (None, None)):
-        got = series.consecutive_deltas(pts.repartition(3), "series_key", "t", "point_id", "v", rows_per_piece=rows, piece_span=span)
+    for parts in (1, 2, 5):
+        got = series.consecutive_deltas(pts.repartition(parts), "series_key", "t", "point_id", "v")
         outs.append([(r.series_key, r.pos, r.t, r.dt, r.dv) for r in got.orderBy("series_key", "pos").collect()])
     assert outs[0] == outs[1] == outs[2]
     assert outs[0] == [
@@ -113,42 +115,57 @@ def test_first_last_tied_and_buckets(spark):
     assert buckets == {("k", 5): (2, 3), ("k", -5): (1, 4)}
 
 
-def test_split_hot_keys_match_reference_sql_on_tables(spark, tables):
+def test_rows_and_deltas_match_reference_sql_on_tables(spark, tables):
     from keyrank.plans.points import SECONDARY_SORT_ROWS_SQL, SERIES_CONSECUTIVE_DELTAS_SQL
     from keyrank.sources.tables import read_table
     from tests.compare import assert_same_rows, duck_rows, spark_rows
 
     pts = read_table(spark, tables, "series_points")
-    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=200)
+    rows = series.secondary_sort_rows(pts, "series_key", "t", "point_id")
     assert_same_rows(spark_rows(rows.select("series_key", "pos", "t", "v", "point_id")), duck_rows(tables, SECONDARY_SORT_ROWS_SQL))
-    deltas = series.consecutive_deltas(pts, "series_key", "t", "point_id", "v", rows_per_piece=200)
+    deltas = series.consecutive_deltas(pts, "series_key", "t", "point_id", "v")
     assert_same_rows(
         spark_rows(deltas.select("series_key", "pos", "point_id", "t", "v", "dt", "dv")),
         duck_rows(tables, SERIES_CONSECUTIVE_DELTAS_SQL),
     )
 
 
-def test_array_sort_of_split_keys_matches_reference_sql(spark, tables):
+def test_array_sort_matches_reference_sql(spark, tables):
     from keyrank.plans.points import SECONDARY_SORT_SQL
     from keyrank.sources.tables import read_table
     from tests.compare import assert_same_rows, duck_rows, spark_rows
 
     pts = read_table(spark, tables, "series_points").select("series_key", "t", "v", "point_id")
-    got = series.secondary_sort(pts, "series_key", "t", "point_id", ["v"], rows_per_piece=150)
+    got = series.secondary_sort(pts, "series_key", "t", "point_id", ["v"])
     assert_same_rows(spark_rows(got), duck_rows(tables, SECONDARY_SORT_SQL))
 
 
-def test_rows_form_splits_a_heavily_copied_point(spark):
+@pytest.mark.parametrize("shape", ["outlying time", "no time", "one time", "one copied point", "no key"])
+def test_one_dominant_key_is_numbered_in_even_pieces(spark, shape):
+    # Made-up points: one key holds nearly all rows, in the shape named above.
     rnd = random.Random(17)
-    # Made-up points: one point of the hot key is redelivered hundreds of times.
-    rows = [("hot", rnd.randint(0, 5000), rnd.randint(-9, 9), pid) for pid in range(600)]
-    rows += [("hot", 2500, 1, 10_000)] * 450 + [("cold", t, t, 20_000 + t) for t in range(30)]
-    rows += [(None, None, None, 30_000)] * 3
+    n = 8000
+    rows = {
+        "outlying time": [("hot", 2_000_000_000 if i == 0 else rnd.randint(0, 500), i % 7, i) for i in range(n)],
+        "no time": [("hot", None, i % 7, i) for i in range(n)],
+        "one time": [("hot", 5, i % 7, i) for i in range(n)],
+        "one copied point": [("hot", 5, 1, 1)] * n,
+        "no key": [(None, rnd.randint(0, 500), i % 7, i) for i in range(n)],
+    }[shape] + [("cold", t, t, 20_000 + t) for t in range(30)]
     pts = spark.createDataFrame(rows, POINTS).repartition(4)
-    want = sorted(
-        map(tuple, series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=None).collect()), key=str
-    )
-    for chunk in (1_000_000, 40):
-        got = series.secondary_sort_rows(pts, "series_key", "t", "point_id", rows_per_piece=100, chunk_rows=chunk)
-        assert got.columns == ["series_key", "t", "v", "point_id", "pos"]
-        assert sorted(map(tuple, got.collect()), key=str) == want
+    got = series.secondary_sort_rows(pts, "series_key", "t", "point_id")
+    assert got.columns == ["series_key", "t", "v", "point_id", "pos"]
+    low = -(1 << 40)
+    for key in (rows[0][0], "cold"):
+        want = sorted((r for r in rows if r[0] == key), key=lambda r: (low if r[1] is None else r[1], r[3]))
+        found = got.where(F.col("series_key").eqNullSafe(key)).orderBy("pos").collect()
+        assert [tuple(r) for r in found] == [(*r, i + 1) for i, r in enumerate(want)]
+    pieces = range_pieces(pts.select("*", *nullable_key(F.col("series_key"), "", "k")), ["k_nn", "k_v", "t", "point_id"])
+    sizes = [r["count"] for r in pieces.groupBy("_piece").count().collect()]
+    assert max(sizes) < 2 * n / len(sizes)
+
+
+def test_gaps_of_known_series(spark):
+    rows = [("k", 0, 1, 1), ("k", 0, 1, 1), ("k", 3600, 1, 2), ("k", 7201, 1, 3), ("k", None, 1, 4), ("one", 5, 1, 5), (None, 1, 1, 6)]
+    got = {r.series_key: tuple(r)[1:] for r in series.gap_report(spark.createDataFrame(rows, POINTS), "series_key", "t", "point_id", "v").collect()}
+    assert got == {"k": (3, 1, 3601), "one": (1, 0, None)}

@@ -201,3 +201,24 @@ def test_continuous_trigger_picks_up_new_files(spark, run_dir):
         query.stop()
     want = sorted(map(tuple, top_n(recs, "weight", "item_id", "rec_id").select("rnk", "weight", "item_id").collect()), key=str)
     assert sorted(map(tuple, item_streams.current_ranking(spark, store).collect()), key=str) == want
+
+
+def test_hourly_counts_keep_late_points_of_open_hours(spark, run_dir):
+    landing, table, ckpt = (os.path.join(run_dir, d) for d in ("landing", "table", "ckpt"))
+    at = lambda rows: spark.createDataFrame([(i, "k", t, 1, None) for i, t in rows], POINT_SCHEMA)
+    # With a delay of an hour the watermark stands at 00:30, then at 02:10, then past 04:00.
+    deliveries = ([(1, 60), (2, 5400)], [(3, 600), (3, 600), (1, 60), (4, 11_400)], [(5, 700), (6, 20_000)], [(7, 40_000)])
+    for i, rows in enumerate(deliveries):
+        _land(at(rows), landing, i)
+        point_streams.start_time_buckets(spark, landing, table, ckpt, "2026-11-01 00:00:00").awaitTermination()
+    got = {r.bucket_start: r.n for r in spark.read.parquet(table).collect()}
+    assert got == {0: 2, 3600: 1, 10_800: 1, 18_000: 1}
+
+
+def test_quarantine_holds_each_line_once_after_a_replayed_batch(spark, run_dir):
+    bad = spark.createDataFrame([(1, "f", "x", "r"), (2, "f", "y", "r")], "line_id long, file_name string, line string, reason string")
+    folder = os.path.join(run_dir, "quarantine")
+    item_streams._quarantine(spark, bad.where("line_id = 1"), folder, 0)
+    item_streams._quarantine(spark, bad, folder, 0)
+    item_streams._quarantine(spark, bad.where("line_id = 2").withColumn("line_id", F.lit(3).cast("long")), folder, 1)
+    assert sorted(r.line_id for r in spark.read.parquet(folder).collect()) == [1, 2, 3]
