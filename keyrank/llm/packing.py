@@ -104,29 +104,40 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     return docs.select(F.col(id).cast("long"), F.col(text).cast("string")).mapInArrow(encode, PIECE_SCHEMA)
 
 
-def _complement(counts: np.ndarray, gap: int, most: int) -> tuple[int, ...] | None:
-    """One, two or three available lengths of at most ``most`` that sum to ``gap``,
-    the parts of about equal size, so that short pieces stay for later gaps."""
+def _complement(counts: np.ndarray, gap: int, most: int, parts: int) -> tuple[int, ...] | None:
+    """Up to ``parts`` (1 to 3) available lengths of at most ``most`` that sum to
+    ``gap``: as few as possible and the longest first, so that short pieces stay for
+    later gaps."""
     there = counts > 0
     if gap <= most and there[gap]:
         return (gap,)
 
     def pair(total: int, top: int) -> tuple[int, int] | None:
-        a = np.arange((total + 1) // 2, min(total - 1, top) + 1)
+        a = np.arange(min(total - 1, top), (total - 1) // 2, -1)
         fits = a[there[a] & there[total - a] & ((a * 2 != total) | (counts[a] > 1))]
         return (int(fits[0]), int(total - fits[0])) if len(fits) else None
 
-    if found := pair(gap, most):
+    if parts > 1 and (found := pair(gap, most)):
         return found
-    for a in range((gap + 2) // 3, min(gap - 2, most) + 1):
-        if there[a] and (found := pair(gap - a, a)):
-            return (a, *found)
+    if parts > 2:
+        for a in range(min(gap - 2, most), (gap - 1) // 3, -1):
+            if there[a] and (found := pair(gap - a, a)):
+                return (a, *found)
     return None
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """(lengths, times): sequences holding pieces of these lengths, and how many there
-    are of them.  Together they hold exactly ``counts`` pieces of each length."""
+    are of them.  Together they hold exactly ``counts`` pieces of each length.
+
+    Combinations of three fill most gaps but use up short pieces that later gaps may
+    need more.  Plans with at most one, two and three parts are compared, and the one
+    with the fewest sequences wins."""
+    plans = [_plan(counts, capacity, parts) for parts in (3, 2, 1)]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(counts: dict[int, int], capacity: int, most_parts: int) -> list[tuple[tuple[int, ...], int]]:
     left = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
@@ -134,7 +145,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
     for length in range(capacity, 0, -1):
         while left[length]:
             left[length] -= 1  # the piece to complete, so that it isn't its own complement
-            rest = _complement(left, capacity - length, length) if length < capacity else ()
+            rest = _complement(left, capacity - length, length, most_parts) if length < capacity else ()
             left[length] += 1
             times = 0
             if rest is not None:
