@@ -82,15 +82,16 @@ def ordered_positions(
     return out.drop(*drop)
 
 
-def range_pieces(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def range_pieces(df: DataFrame, order: Sequence[str], least_parts: int = 1) -> DataFrame:
     """``df`` dealt into pieces of about equal size along ``order``, their number in
     the column ``_piece`` and a running id in ``_tie``.
 
     The id breaks ties, so neither one time shared by most rows nor one row copied
     many times makes a piece larger than others.  Range bounds come from a sample
     that differs between runs of a plan, so the result is written once and all
-    later steps read it."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    later steps read it.  There are as many pieces as shuffle partitions, and at
+    least ``least_parts``."""
+    parts = max(least_parts, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(parts, *order, "_tie")
     return write_once(dealt.withColumn("_piece", F.spark_partition_id()), "range-pieces")
 

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyrank.operators.ordering import nullable_key, range_positions
+from keyrank.operators.ordering import nullable_key, ordered_positions, range_pieces, range_positions
 
 def group_values(df: DataFrame, key: str, values: Sequence[str], points: str = "points", n: str = "n") -> DataFrame:
     """One row per key: ``n`` rows and ``points``, an unordered list of one
@@ -65,6 +65,19 @@ def secondary_sort_rows(df: DataFrame, key: str, time: str, seq: str, pos: str =
     return out.withColumn(pos, F.col(pos).cast("int")).select(*df.columns, pos)
 
 
+def secondary_sort_pieces(df: DataFrame, key: str, time: str, seq: str, least_parts: int = 24) -> DataFrame:
+    """:func:`secondary_sort_rows` with a BIGINT ``pos`` and the column ``piece``: which
+    part of its key, numbered from 1 in time order, a row was sorted in.  A part holds
+    about one in ``least_parts`` of all rows at most."""
+    keyed = df.select("*", *nullable_key(F.col(key), "", "_k"), *nullable_key(F.col(time), 0, "_t"))
+    groups, order = ["_k_nn", "_k_v"], ["_t_nn", "_t_v", seq]
+    dealt = range_pieces(keyed, [*groups, *order], least_parts)
+    parts = dealt.select(*groups, "_piece").distinct()
+    parts = parts.withColumn("piece", F.row_number().over(Window.partitionBy(*groups).orderBy("_piece")))
+    numbered = ordered_positions(dealt, groups, ["_piece"], [*order, "_tie"])
+    return numbered.join(parts, [*groups, "_piece"]).select(*df.columns, "pos", "piece")
+
+
 def distinct_points(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Project ``columns`` (which must include the point id) and keep one row
     per point; copies of a point are identical rows."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyrank.operators import formatting, series, sketches
 from keyrank.operators.ranking import top_n_per_group
+from keyrank.session import write_once
 from keyrank.sources.tables import read_table
 
 TABLE = "series_points"
@@ -251,3 +252,18 @@ APPROX_HEAVY_SERIES_KEYS_SQL = """
 WITH c AS (SELECT series_key, count(*) AS n_est FROM series_points WHERE series_key IS NOT NULL GROUP BY series_key)
 SELECT series_key, n_est FROM c WHERE n_est >= 0.01 * (SELECT sum(n_est) FROM c)
 """
+
+
+def series_skew_split_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secondary sort of points dominated by one key, with the piece each row was
+    sorted in.  The row count of every piece is written to a report beside it."""
+    pts = read_table(spark, tables_dir, "hot_series_points").select("series_key", "t", "v", "point_id")
+    rows = write_once(series.secondary_sort_pieces(pts, "series_key", "t", "point_id"), "split-sort")
+    write_once(rows.groupBy("series_key", "piece").agg(F.count("*").alias("n")), "split-sort-report")
+    return rows.select("series_key", "pos", "t", "v", "point_id", "piece")
+
+
+SERIES_SKEW_SPLIT_POSITIONS_SQL = """
+SELECT series_key, row_number() OVER (PARTITION BY series_key ORDER BY t ASC NULLS FIRST, point_id) AS pos, t, v, point_id
+FROM hot_series_points
+"""

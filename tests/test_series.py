@@ -169,3 +169,18 @@ def test_gaps_of_known_series(spark):
     rows = [("k", 0, 1, 1), ("k", 0, 1, 1), ("k", 3600, 1, 2), ("k", 7201, 1, 3), ("k", None, 1, 4), ("one", 5, 1, 5), (None, 1, 1, 6)]
     got = {r.series_key: tuple(r)[1:] for r in series.gap_report(spark.createDataFrame(rows, POINTS), "series_key", "t", "point_id", "v").collect()}
     assert got == {"k": (3, 1, 3601), "one": (1, 0, None)}
+
+
+def test_pieces_of_a_dominant_key_are_small_and_in_order(spark, tables):
+    from keyrank.plans.points import SERIES_SKEW_SPLIT_POSITIONS_SQL, series_skew_split_sort
+    from tests.compare import assert_same_rows, duck_rows, spark_rows
+
+    got = series_skew_split_sort(spark, tables)
+    assert_same_rows(spark_rows(got.drop("piece")), duck_rows(tables, SERIES_SKEW_SPLIT_POSITIONS_SQL))
+    rows = got.collect()
+    pieces: dict = {}
+    for r in sorted(rows, key=lambda r: r.pos):
+        pieces.setdefault(r.series_key, []).append(r.piece)
+    for numbers in pieces.values():
+        assert numbers == sorted(numbers) and set(numbers) == set(range(1, numbers[-1] + 1))
+        assert max(map(numbers.count, set(numbers))) <= -(-len(rows) // 10)
