@@ -47,13 +47,24 @@ class ByteLevelEncoder:
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
         self.known: dict[str, bytes] = {}
 
+    def _word(self, word: str) -> bytes:
+        tokens = self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
+        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
+
     def _unit(self, unit: str) -> bytes:
-        ids = [
-            token.id
-            for word in self._WORDS.findall(unit)
-            for token in self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
-        ]
-        return np.array(ids, "<u4").tobytes()
+        """The ids of a unit.  Its word is remembered without what follows, so that the
+        same word before a comma or a line end is known already."""
+        out = []
+        for word in self._WORDS.findall(unit):
+            bare = word[1:]
+            if word[0] == " " and bare.isalpha():
+                ids = self.known.get(bare)
+                if ids is None:
+                    ids = self.known[bare] = self._word(word)
+            else:
+                ids = self._word(word)
+            out.append(ids)
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         first, *rest = self._UNIT.split(text) if self._WIDE_GAP.search(text) else text.split(" ")
