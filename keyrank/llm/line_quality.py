@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyrank.llm.tables import small_batches
 from keyrank.llm.words import chunks
 
 _SYMBOLS = b"|#$%&*!<>=+~^{}[]\\/_@"
@@ -135,7 +136,7 @@ def quality(docs: DataFrame, model: LineModel, least: float = 0.3, id: str = "do
     as empty, which is one empty line.  Only the text is scored; other columns are not read."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             found = [model.scores(part) for part in chunks(texts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found or [np.zeros(0)]))], ["doc_id", "score"])

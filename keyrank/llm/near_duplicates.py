@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyrank.llm.components import connected_components
-from keyrank.llm.tables import materialise
+from keyrank.llm.tables import materialise, small_batches
 from keyrank.llm.words import chunks, shingle_hashes
 
 HASHES = 120
@@ -68,7 +68,7 @@ def least_matches(similarity: float, miss: float) -> list[int]:
 def _signatures(shingle_words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = _multipliers()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column(0)
             texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
             sizes, classes, signatures = [], [], []
@@ -99,7 +99,7 @@ def _frequencies(texts: DataFrame, shingle_words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(FREQUENCY_SLOTS, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for part in chunks(batch.column(0).cast(pa.binary()).to_pylist()):
                 hashes = np.concatenate(shingle_hashes(part, shingle_words))
                 held += np.bincount((hashes % np.uint64(FREQUENCY_SLOTS)).astype(np.int64), minlength=FREQUENCY_SLOTS)
@@ -117,7 +117,7 @@ def _rare_shingles(docs: DataFrame, frequencies: np.ndarray, shingle_words: int,
     as can hold the first one in common with a document of the given similarity."""
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             at = 0
             for part in chunks(batch.column(1).cast(pa.binary()).to_pylist()):
                 sets = shingle_hashes(part, shingle_words)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyrank.llm.tables import materialise
+from keyrank.llm.tables import materialise, small_batches
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())])
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, held = [], 0
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoder.encode(body.as_py() or "") + end
@@ -106,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
                     rows.append((doc, k, start, stop - start, ids[4 * start : 4 * stop]))
                     start = stop
                 held += len(ids)
-                if held > 1 << 24:
+                if held > 1 << 22:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                     rows, held = [], 0
             if rows:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyrank.llm.tables import materialise
+from keyrank.llm.tables import materialise, small_batches
 from keyrank.llm.words import base_powers, chunks, mix
 
 LENGTH = 100
@@ -76,7 +76,7 @@ def _repeated_openings(texts: DataFrame) -> np.ndarray:
     filter lets more suffixes through but never loses one."""
 
     def openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for part in chunks(batch.column(0).to_pylist()):
                 yield pa.RecordBatch.from_arrays([pa.array(picked_suffixes(part)[1].view(np.int64))], ["opening"])
 
@@ -102,7 +102,7 @@ def _suffixes(texts: DataFrame, repeated) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = repeated.value
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, at = batch.column(0).to_numpy(), 0
             for part in chunks(batch.column(1).to_pylist()):
                 places, hashes, data = picked_suffixes(part)
@@ -224,7 +224,7 @@ def drop_repeats(docs: DataFrame, batches: int = 2, id: str = "doc_id", text: st
     marks = firsts.distinct().join(ranges, "doc_id", "left").select(F.col("doc_id").alias("marked"), "ranges")
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
+        for batch in small_batches(parts):
             rows = []
             for doc, body, is_first, spans in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if doc is not None and not is_first and len(body) >= LENGTH:

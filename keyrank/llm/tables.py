@@ -1,7 +1,10 @@
-"""Intermediate tables in the shared folder of the session."""
+"""Intermediate tables in the shared folder of the session, and rows inside tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from keyrank.session import new_run_dir
@@ -18,3 +21,14 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """All rows of ``batches`` in slices of at most ``rows``, so that a task turns few
+    texts at a time into Python objects.  Python workers outlive their tasks, so what
+    Arrow holds in reserve is given back at the end."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()

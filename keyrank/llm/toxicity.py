@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyrank.llm.tables import small_batches
+
 _EDGES = ".,;:!?()[]{}<>\"'`*#$%&|/\\-_~+=«»“”‘’…"
 
 
@@ -115,7 +117,7 @@ def severity(docs: DataFrame, model: SeverityModel, id: str = "doc_id", text: st
     words and so the lowest severity.  Other columns are not read."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [model.exceeds(t.as_py()) for t in batch.column(1)]
             expected, toxic = [float(p.sum()) for p in found], [bool(p[0] >= 0.5) for p in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(expected, pa.float64()), pa.array(toxic, pa.bool_())], ["doc_id", "expected_severity", "toxic"])
