@@ -125,3 +125,17 @@ def take_first(df: DataFrame, seq: str, n: int = 5) -> DataFrame:
     order.  Each partition keeps its own first ``n`` before a single merge, so
     the result does not depend on how the input is split."""
     return df.orderBy(F.asc(seq)).limit(n)
+
+
+def top_totals_per_group(df: DataFrame, group: str, id: str, weight: str, n: int = 10, rnk: str = "rnk") -> DataFrame:
+    """For each value of ``group`` (NULL its own group), the ``n`` ids with the largest
+    summed weight: ``rnk``, ``id``, ``total`` and the number of records ``n``.  Equal
+    totals rank by id.  Rows without an id or a weight are left out.  Sums are formed
+    before the shuffle, so an id holding most rows sends one row per task."""
+    sums = (
+        df.where(F.col(id).isNotNull() & F.col(weight).isNotNull())
+        .groupBy(group, id)
+        .agg(F.sum(F.col(weight).cast("long")).alias("total"), F.count(F.lit(1)).alias("n"))
+    )
+    w = Window.partitionBy(group).orderBy(F.desc("total"), id)
+    return sums.withColumn(rnk, F.row_number().over(w)).where(F.col(rnk) <= n).select(group, rnk, id, "total", "n")

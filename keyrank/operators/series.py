@@ -190,3 +190,31 @@ def gap_report(df: DataFrame, key: str, time: str, seq: str, value: str, min_gap
         F.count(F.when(F.col("dt") > F.lit(min_gap), True)).alias("n_gaps"),
         F.max("dt").alias("max_gap"),
     )
+
+
+def moving_average(df: DataFrame, key: str, time: str, value: str, window: int, block: int = 86_400) -> DataFrame:
+    """At every time a key has a value, the number ``n`` and the mean ``mean_<value>`` of
+    its values later than ``window`` before that time and not later than it.
+
+    Points sharing a time count each and are summed up before the shuffle.  Time is cut
+    into blocks, each seeing the end of the one before it, so a long series is averaged
+    by many tasks.  Rows without a key, time or value are left out.  ``block`` must be
+    at least ``window``.
+    """
+    if block < window:
+        raise ValueError("block must be at least window")
+    sums = (
+        df.where(F.col(key).isNotNull() & F.col(time).isNotNull() & F.col(value).isNotNull())
+        .groupBy(key, time)
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(value).cast("long")).alias("_sum"))
+    )
+    at = F.col(time).cast("long")
+    own = F.floor(at / F.lit(block))
+    seen_by = F.when(F.pmod(at, F.lit(block)) > block - window, F.array(own, own + 1)).otherwise(F.array(own))
+    spread = sums.select("*", own.alias("_own"), F.explode(seen_by).alias("_block"))
+    recent = Window.partitionBy(key, "_block").orderBy(at).rangeBetween(1 - window, 0)
+    return (
+        spread.select("*", F.sum("_n").over(recent).alias("n"), F.sum("_sum").over(recent).alias("_total"))
+        .where("_own = _block")
+        .select(key, time, "n", (F.col("_total") / F.col("n")).alias(f"mean_{value}"))
+    )

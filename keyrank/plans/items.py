@@ -113,3 +113,20 @@ def approx_weight_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight quantiles with rank error below 1/10000 of the records."""
     items = _items(spark, tables_dir).select("weight")
     return sketches.approx_quantiles(items, "weight", WEIGHT_QUANTILES, accuracy=10_000)
+
+
+def item_totals_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, the ten items with the largest summed weight; copies of a record
+    count once."""
+    records = read_table(spark, tables_dir, "hot_item_weights").select("rec_id", "category", "item_id", "weight").distinct()
+    return ranking.top_totals_per_group(records, "category", "item_id", "weight")
+
+
+ITEM_TOTALS_TOP_SQL = """
+WITH r AS (SELECT DISTINCT rec_id, category, item_id, weight FROM hot_item_weights
+           WHERE item_id IS NOT NULL AND weight IS NOT NULL),
+s AS (SELECT category, item_id, CAST(sum(weight) AS BIGINT) AS total, count(*) AS n FROM r GROUP BY category, item_id),
+k AS (SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY total DESC, item_id) AS INTEGER) AS rnk,
+             item_id, total, n FROM s)
+SELECT * FROM k WHERE rnk <= 10
+"""

@@ -267,3 +267,18 @@ SERIES_SKEW_SPLIT_POSITIONS_SQL = """
 SELECT series_key, row_number() OVER (PARTITION BY series_key ORDER BY t ASC NULLS FIRST, point_id) AS pos, t, v, point_id
 FROM hot_series_points
 """
+
+
+def series_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series smoothed over the hour up to every time it has a value."""
+    pts = _points(spark, tables_dir).select("point_id", "series_key", "t", "v").distinct()
+    return series.moving_average(pts, "series_key", "t", "v", window=3600)
+
+
+SERIES_MOVING_AVERAGE_SQL = """
+WITH p AS (SELECT DISTINCT point_id, series_key, t, v FROM series_points
+           WHERE series_key IS NOT NULL AND t IS NOT NULL AND v IS NOT NULL),
+s AS (SELECT series_key, t, count(*) AS c, sum(CAST(v AS BIGINT)) AS s FROM p GROUP BY series_key, t)
+SELECT series_key, t, CAST(sum(c) OVER w AS BIGINT) AS n, CAST(sum(s) OVER w AS DOUBLE) / sum(c) OVER w AS mean_v
+FROM s WINDOW w AS (PARTITION BY series_key ORDER BY CAST(t AS BIGINT) RANGE BETWEEN 3599 PRECEDING AND CURRENT ROW)
+"""

@@ -11,6 +11,8 @@
   state store and appends each micro-batch's changed counts to a changelog;
   counts only grow, so the current count of a key is its largest logged one,
   and a replayed micro-batch logs the same values again.
+* :func:`start_late_counts` does so for the points that arrived late, and forgets
+  points once the arrival-time watermark has passed them.
 * :func:`start_time_buckets` emits hourly per-key summaries once the event-time
   watermark passes the end of the hour; later points for a closed hour are
   dropped, as are redeliveries within the watermark.
@@ -102,7 +104,12 @@ def start_group_sizes(
     """Keep distinct-point counts per key (NULL key its own group).  See
     :func:`start_point_dedup` for ``redelivery_window``."""
     points = read_landed(spark, landing_dir, POINT_SCHEMA, max_files_per_batch)
-    counts = _unique(points, redelivery_window).groupBy("series_key").agg(F.count(F.lit(1)).alias("n"))
+    return _log_counts(_unique(points, redelivery_window), "n", log_dir, checkpoint_dir, trigger)
+
+
+def _log_counts(points: DataFrame, n: str, log_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Count the rows of each key and append the counts that a micro-batch changed."""
+    counts = points.groupBy("series_key").agg(F.count(F.lit(1)).alias(n))
 
     def log_changes(changed: DataFrame, batch_id: int) -> None:
         changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_dir)
@@ -116,6 +123,40 @@ def group_sizes(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.read.parquet(log_dir).groupBy("series_key").agg(F.max("n").alias("n"))
 
 
+def start_late_counts(
+    spark: SparkSession,
+    landing_dir: str,
+    log_dir: str,
+    checkpoint_dir: str,
+    epoch: str,
+    lateness: int = 3600,
+    delay: str = "1 hour",
+    trigger: dict | None = None,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Keep counts per key (NULL key its own group) of the distinct points that arrived
+    more than ``lateness`` seconds after their own time, ``epoch`` plus ``t`` seconds.
+
+    The watermark follows ``arrived_at``, not the point's own time, so being late never
+    loses a point; files must land in about the order of arrival, at most ``delay``
+    apart.  A redelivered copy carries the same ``arrived_at``: it is known for as long
+    as the watermark has not passed it, and dropped as old from then on.
+    """
+    own_time = F.timestamp_seconds(F.unix_seconds(F.lit(epoch).cast("timestamp")) + F.col("t"))
+    late = (
+        read_landed(spark, landing_dir, POINT_SCHEMA, max_files_per_batch)
+        .where(F.unix_micros("arrived_at") - F.unix_micros(own_time) > lateness * 1_000_000)
+        .withWatermark("arrived_at", delay)
+        .dropDuplicates(["point_id", "arrived_at"])
+    )
+    return _log_counts(late, "n_late", log_dir, checkpoint_dir, trigger)
+
+
+def late_counts(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Current number of late points per key; keys without any have no row."""
+    return spark.read.parquet(log_dir).groupBy("series_key").agg(F.max("n_late").alias("n_late"))
+
+
 def start_time_buckets(
     spark: SparkSession,
     landing_dir: str,
