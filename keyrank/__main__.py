@@ -3,11 +3,15 @@
     python -m keyrank list
     python -m keyrank run points.secondary_sort_rows --tables /data/tables --show 20
     python -m keyrank run items.top_n --tables /data/tables --output /data/out/top_n
+    python -m keyrank text series_sort --input /landing/series --output /data/out/sorted
 
 ``run`` calls ``keyrank.plans.<module>.<function>(spark, tables)``; with
 ``--output`` the result is written as Parquet (the folder must not exist),
 otherwise the first ``--show`` rows are printed.  Spark settings come from the
 usual ``spark-submit`` / ``spark-defaults.conf`` mechanisms.
+
+``text`` runs a file job over a folder of text files and writes its text outputs and
+quarantine below ``--output``, which must not exist.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ import importlib
 import inspect
 import sys
 
+from keyrank.plans.jobs import TEXT_JOBS, run_text_job
+
 PLAN_MODULES = ("points", "items", "lines", "jobs", "text")
 
 
@@ -42,7 +48,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    text = sub.add_parser("text", help="run a file job over a folder of text files")
+    text.add_argument("job", choices=sorted(TEXT_JOBS))
+    text.add_argument("--input", required=True, help="folder of text files")
+    text.add_argument("--output", required=True, help="folder for the job's outputs")
     args = parser.parse_args(argv)
+    if args.command == "text":
+        from pyspark.sql import SparkSession
+
+        run_text_job(SparkSession.builder.appName(f"keyrank {args.job}").getOrCreate(), args.job, args.input, args.output)
+        return 0
 
     plans = _plans()
     if args.command == "list":

@@ -12,8 +12,8 @@ Output folders, below ``out_dir``:
 * ``classified/status=valid``, ``classified/status=quarantined``
 * series sort: ``first_records`` (the first five valid records) and ``blocks``
   (each key's block: the key, ``time,value`` lines in time order, ``----``)
-* top ten: ``partials/file_name=...`` (each file's top ten as ``weight:id``,
-  smallest first) and ``ranking`` (``weight -> id``, smallest first)
+* top ten: ``partials`` (Parquet rows ``file_name, weight, text``: each file's top ten
+  as ``weight:id``, files in name order and smallest weight first) and ``ranking`` (``weight -> id``, smallest first)
 * triple transform: ``outputs/kind=scaled``, ``kind=field``, ``kind=suffixed``
 * series map report: ``report`` (one ``(key,{t=>v, ...})`` line per key)
 
@@ -34,6 +34,7 @@ from keyrank.plans import lines as lines_plans
 from keyrank.session import new_run_dir
 from keyrank.sources import lines as parsing
 from keyrank.sources.tables import read_table
+from keyrank.sources.text import in_file_order, read_lines
 
 VALID = "valid"
 QUARANTINED = "quarantined"
@@ -64,6 +65,13 @@ def quarantine(spark: SparkSession, path: str) -> DataFrame:
     return read_status(spark, path, QUARANTINED).select("line_id", "file_name", "line", "reason")
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` and return them as read from ``path``, so that a job's text output
+    and its returned rows come from one computation."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 # -- series sort ------------------------------------------------------------
 
 
@@ -107,7 +115,7 @@ def write_blocks(points: DataFrame, path: str) -> None:
         F.lit(None).cast("long").alias("line_id"),
         F.when(F.col("_part") == 0, plain(F.col("key"))).otherwise(F.lit("----")).alias("text"),
     )
-    point_lines.unionByName(edges).orderBy("key", "_part", "time", "line_id").select("text").write.text(path)
+    in_file_order(point_lines.unionByName(edges), ["key", "_part", "time", "line_id"]).select("text").write.text(path)
 
 
 def series_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,6 +135,7 @@ def report_series_map(spark: SparkSession, lines: DataFrame, out_dir: str) -> Da
     points = read_status(spark, classified_path, VALID).select("line_id", "key", "time", "value")
     sorted_ = series.secondary_sort(points, "key", "time", "line_id", ["value"])
     report = sorted_.select("key", formatting.format_series_map(F.col("key"), F.col("points"), "time", "value").alias("line"))
+    report = _written(report, f"{out_dir}/report_rows")
     report.select("line").write.text(f"{out_dir}/report")
     return report
 
@@ -150,15 +159,13 @@ def rank_weight_files(spark: SparkSession, lines: DataFrame, out_dir: str, n: in
     items = read_status(spark, classified_path, VALID).select("line_id", "file_name", "id", "weight")
 
     partials = ranking.top_n_per_group(items, "file_name", "weight", "id", "line_id", n=n)
-    partials.select(
-        "file_name", "weight", formatting.format_ranking(F.col("weight"), F.col("id"), sep=":").alias("text")
-    ).repartition("file_name").sortWithinPartitions("file_name", "weight").select("file_name", "text").write.partitionBy(
-        "file_name"
-    ).text(f"{out_dir}/partials")
+    partials = partials.select("file_name", "weight", formatting.format_ranking(F.col("weight"), F.col("id"), sep=":").alias("text"))
+    in_file_order(partials, ["file_name", "weight"]).write.parquet(f"{out_dir}/partials")
 
     final = ranking.top_n(items, "weight", "id", "line_id", n=n).select(
         "rnk", "weight", "id", formatting.format_ranking(F.col("weight"), F.col("id")).alias("line")
     )
+    final = _written(final, f"{out_dir}/ranking_rows")
     final.coalesce(1).sortWithinPartitions("weight").select("line").write.text(f"{out_dir}/ranking")
     return final
 
@@ -214,6 +221,50 @@ def triple_transform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transform_triple_files(spark, lines, new_run_dir(spark, "triple_transform_job"))
 
 
+# -- jobs over text folders --------------------------------------------------------
+
+TEXT_JOBS = {
+    "series_sort": sort_series_files,
+    "series_map_report": report_series_map,
+    "top_ten": rank_weight_files,
+    "triple_transform": transform_triple_files,
+}
+
+
+def run_text_job(spark: SparkSession, job: str, input_dir: str, out_dir: str) -> DataFrame:
+    """Run one of ``TEXT_JOBS`` over the text files below ``input_dir``.
+
+    Input order is file name, then position in the file: it orders equal times, and the
+    last id of an equal weight wins across files.  Besides the job's own outputs,
+    ``out_dir`` receives ``quarantine``: every malformed line with its file, line number
+    and the first rule it breaks.
+    """
+    lines = read_lines(spark, input_dir, numbering="folder").select(F.col("pos").alias("line_id"), "file_name", "line")
+    result = TEXT_JOBS[job](spark, lines, out_dir)
+    classified = f"{out_dir}/classified"
+    starts = spark.read.parquet(classified).groupBy("file_name").agg(F.min("line_id").alias("first"))
+    quarantine(spark, classified).join(starts, "file_name").select(
+        "file_name", (F.col("line_id") - F.col("first") + 1).alias("line_no"), "line", "reason"
+    ).write.parquet(f"{out_dir}/quarantine")
+    return result
+
+
+def run_text_folders(spark: SparkSession, series_dir: str, weights_dir: str, triples_dir: str, out_dir: str) -> DataFrame:
+    """Run all four jobs and return every published record with the output it is in:
+    ``sorted``, ``report``, ``ranking``, ``scaled``, ``field`` or ``suffixed``."""
+    record = lambda df, name, col: df.select(F.lit(name).alias("output"), F.col(col).alias("record"))
+    return (
+        record(run_text_job(spark, "series_sort", series_dir, f"{out_dir}/series_sort"), "sorted", "block")
+        .union(record(run_text_job(spark, "series_map_report", series_dir, f"{out_dir}/series_map_report"), "report", "line"))
+        .union(record(run_text_job(spark, "top_ten", weights_dir, f"{out_dir}/top_ten"), "ranking", "line"))
+        .union(
+            run_text_job(spark, "triple_transform", triples_dir, f"{out_dir}/triple_transform").select(
+                F.col("kind").alias("output"), F.col("text").alias("record")
+            )
+        )
+    )
+
+
 # -- reference SQL ----------------------------------------------------------------
 
 SERIES_SORT_JOB_SQL = (

@@ -32,6 +32,27 @@ def _root_path(path: str) -> str:
     return os.path.abspath(path).rstrip("/")
 
 
+def locate_lines(text: DataFrame, path: str) -> DataFrame:
+    """The lines that ``text`` reads from the files below ``path``, with ``file_name``
+    relative to it and the offset ``_block`` of the split each was read in.  Works on
+    batch and streaming readers."""
+    root = _root_path(path) + "/"
+    # The metadata path is percent-encoded; keep literal '+' out of form decoding.
+    file_col = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return text.select(
+        file_col.substr(F.locate(root, file_col) + F.lit(len(root)), F.lit(1 << 30)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` (1-based within the file) and ``line`` of located lines."""
+    rows = located.withColumn("_ord", F.monotonically_increasing_id())
+    numbered = ordered_positions(rows, groups=["file_name"], pieces=["_block"], order=["_ord"], pos="line_no")
+    return numbered.select("file_name", "line_no", "line")
+
+
 def read_lines(spark: SparkSession, path: str, numbering: str = "file") -> DataFrame:
     """Read every text file below ``path`` as one row per line.
 
@@ -42,34 +63,30 @@ def read_lines(spark: SparkSession, path: str, numbering: str = "file") -> DataF
     ``line``.  LF, CR LF and CR all end a line, a missing final line break is
     accepted, and blank lines are kept verbatim.
     """
-    root = _root_path(path) + "/"
-    # The metadata path is percent-encoded; keep literal '+' out of form decoding.
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select(
-            decoded.alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_ord"),
-            F.col("value").alias("line"),
-        )
-    )
-    file_col = F.col("_file")
-    relative = file_col.substr(F.locate(root, file_col) + F.lit(len(root)), F.lit(1 << 30))
-    named = raw.select(relative.alias("file_name"), "_block", "_ord", "line")
+    located = locate_lines(spark.read.option("recursiveFileLookup", "true").text(path), path)
     if numbering == "file":
-        numbered = ordered_positions(named, groups=["file_name"], pieces=["_block"], order=["_ord"], pos="line_no")
-        return numbered.select("file_name", "line_no", "line")
+        return number_lines(located)
     if numbering == "folder":
-        numbered = ordered_positions(named, groups=[], pieces=["file_name", "_block"], order=["_ord"], pos="pos")
+        rows = located.withColumn("_ord", F.monotonically_increasing_id())
+        numbered = ordered_positions(rows, groups=[], pieces=["file_name", "_block"], order=["_ord"], pos="pos")
         return numbered.select("file_name", "pos", "line")
     raise ValueError(f"numbering must be 'file' or 'folder', not {numbering!r}")
 
 
+MOST_ORDERED_FILES = 100_000
+"""Spark pads part numbers to five digits, so more files would not sort by name."""
+
+
+def in_file_order(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted so that the files written from it, read in name order, are in order.
+    Beyond ``MOST_ORDERED_FILES`` shuffle partitions the files get larger instead of more."""
+    parts = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_ORDERED_FILES)
+    return df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+
+
 def write_lines(df: DataFrame, path: str, line: str = "line", order_by: Sequence[Column | str] = ()) -> None:
     """Write column ``line`` of ``df`` as LF-terminated text lines into the new
     folder ``path``.  With ``order_by``, the folder's files read in name order
     give the lines in that order."""
-    out = df.orderBy(*order_by) if order_by else df
+    out = in_file_order(df, order_by) if order_by else df
     out.select(F.col(line).cast("string")).write.mode("errorifexists").text(path)

@@ -15,14 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyrank.sources.lines import classify_weight_lines
 from keyrank.streaming.ranking_store import merge_into_ranking, read_ranking
-from keyrank.streaming.sources import ITEM_SCHEMA, LINE_SCHEMA, read_landed, start
+from keyrank.streaming.sources import ITEM_SCHEMA, LINE_SCHEMA, append_once, read_landed, start
 
 
 def start_top_n(
@@ -59,17 +58,6 @@ def current_ranking(spark: SparkSession, store_dir: str, by: Sequence[str] = ())
     return ranking.select(*by, "rnk", "weight", "item_id")
 
 
-def _quarantine(spark: SparkSession, bad: DataFrame, quarantine_dir: str, batch_id: int) -> None:
-    """Append the malformed lines of a batch that the quarantine does not hold yet.  A
-    batch that runs again after a stop finds its own lines there and adds the rest."""
-    try:
-        held = spark.read.parquet(quarantine_dir).where(F.col("batch_id") == batch_id)
-        bad = bad.join(held.select("line_id", "file_name"), ["line_id", "file_name"], "left_anti").select(*bad.columns)
-    except AnalysisException:
-        pass  # nothing was quarantined before
-    bad.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(quarantine_dir)
-
-
 def start_weight_file_ranking(
     spark: SparkSession,
     landing_dir: str,
@@ -89,7 +77,7 @@ def start_weight_file_ranking(
         classified = classify_weight_lines(batch).persist()
         try:
             bad = classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
-            _quarantine(spark, bad, quarantine_dir, batch_id)
+            append_once(spark, bad, quarantine_dir, batch_id, ["line_id", "file_name"])
             good = classified.where(F.col("reason").isNull()).select("weight", "id", "line_id")
             merge_into_ranking(spark, store_dir, batch_id, good, "weight", "id", "line_id", n=n)
         finally:

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyrank.sources import lines as parsing
-from keyrank.streaming.sources import LINE_SCHEMA, read_landed, start
+from keyrank.sources.text import number_lines
+from keyrank.streaming.ranking_store import merge_into_ranking
+from keyrank.streaming.sources import LINE_SCHEMA, append_once, read_landed, read_landed_text, start
 
 VALID = "valid"
 QUARANTINED = "quarantined"
@@ -38,10 +40,13 @@ def classify_for_load(lines: DataFrame, kind: str) -> DataFrame:
     """Classified lines as stored by the load: typed fields for valid lines,
     text and reason for quarantined ones, and ``status``."""
     classify, typed = _FORMATS[kind]
+    return _with_status(classify(lines), ["line_id", "file_name"], typed)
+
+
+def _with_status(classified: DataFrame, place: list[str], typed: list[str]) -> DataFrame:
     ok = F.col("reason").isNull()
-    return classify(lines).select(
-        "line_id",
-        "file_name",
+    return classified.select(
+        *place,
         *typed,
         F.when(~ok, F.col("line")).alias("line"),
         "reason",
@@ -81,6 +86,53 @@ def load_lines(
         raise query.exception()
 
 
+def start_text_load(
+    spark: SparkSession,
+    kind: str,
+    landing_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    ranking_dir: str | None = None,
+    trigger: dict | None = None,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Start loading the text files landing below ``landing_dir``, each once.
+
+    Rows carry ``file_name`` and ``line_no``; otherwise the table is that of
+    :func:`start_line_load`, partitioned by micro-batch as well.  For ``weight`` lines,
+    ``ranking_dir`` keeps the ten largest distinct weights current, each with its last
+    id in order of file name and line.
+    """
+    classify, typed = _FORMATS[kind]
+    place = F.concat("file_name", F.lit("\u0000"), F.lpad(F.col("line_no").cast("string"), 19, "0"))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = _with_status(classify(number_lines(batch)), ["file_name", "line_no"], typed)
+        append_once(spark, rows, table_dir, batch_id, ["file_name", "line_no"], by=["status"])
+        if ranking_dir:
+            good = loaded(spark, table_dir).where(F.col("batch_id") == batch_id).select("weight", "id", place.alias("place"))
+            merge_into_ranking(spark, ranking_dir, batch_id, good, "weight", "id", "place")
+
+    lines = read_landed_text(spark, landing_dir, max_files_per_batch)
+    return start(lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir), trigger)
+
+
+def file_ledger(spark: SparkSession, table_dir: str, total: str) -> DataFrame:
+    """What every file of a text load held: ``file_name``, ``n_lines``, ``n_valid``,
+    ``n_malformed`` and the sum ``total`` of the named number field over valid lines."""
+    valid = F.col("status") == VALID
+    return (
+        spark.read.parquet(table_dir)
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count_if(valid).alias("n_valid"),
+            F.count_if(~valid).alias("n_malformed"),
+            F.coalesce(F.sum(F.when(valid, F.col(total).cast("long"))), F.lit(0)).alias("total"),
+        )
+    )
+
+
 def loaded(spark: SparkSession, table_dir: str, status: str = VALID) -> DataFrame:
     """Committed rows of one status of a load table."""
     return spark.read.parquet(table_dir).where(F.col("status") == status).drop("status")

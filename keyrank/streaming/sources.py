@@ -1,4 +1,5 @@
-"""Fixed schemas of landed files and the streaming reader for them.
+"""Fixed schemas of landed files, the streaming readers for them, and writes that a
+replayed micro-batch does not repeat.
 
 A landing folder receives Parquet files over time (possibly in
 ``key=value`` subfolders); each file is one delivery and is read whole, so a
@@ -7,7 +8,13 @@ micro-batch never holds part of a file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyrank.sources.text import locate_lines
 
 # Raw lines of landed text files: id (a later line of a file has a larger id),
 # source file path and the line without its terminator.
@@ -30,6 +37,28 @@ def read_landed(spark: SparkSession, landing_dir: str, schema: str, max_files_pe
     return reader.parquet(landing_dir).select(*columns)
 
 
+def read_landed_text(spark: SparkSession, landing_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the lines of the text files landing below
+    ``landing_dir``; number them per micro-batch with
+    :func:`keyrank.sources.text.number_lines`."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return locate_lines(reader.text(landing_dir), landing_dir)
+
+
+def append_once(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int, keys: Sequence[str], by: Sequence[str] = ()) -> None:
+    """Append the rows of a micro-batch that ``table_dir`` does not hold yet, told apart
+    by ``keys``.  A batch that runs again after a stop finds its own rows there and adds
+    the rest.  The table is partitioned by ``batch_id`` and then ``by``."""
+    try:
+        held = spark.read.parquet(table_dir).where(F.col("batch_id") == batch_id)
+        rows = rows.join(held.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    except AnalysisException:
+        pass  # nothing was written before
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id", *by).parquet(table_dir)
+
+
 def start(writer, trigger: dict | None):
     """Start a stream writer with ``trigger`` (for example
     ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``)."""

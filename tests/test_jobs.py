@@ -44,8 +44,7 @@ def test_top_ten_job_writes_partials_and_final_ranking(spark, scratch):
     ranking = jobs.rank_weight_files(spark, as_lines(spark, TOP10 + ["bad"]), out)
     assert [r.line for r in ranking.orderBy("rnk").collect()][0] == "2000 -> cat2000"
     assert _read_folder(os.path.join(out, "ranking")).splitlines()[:2] == ["67 -> cat67", "100 -> cat100"]
-    (part,) = [d for d in os.listdir(os.path.join(out, "partials")) if d.startswith("file_name=")]
-    partial = _read_folder(os.path.join(out, "partials", part)).splitlines()
+    partial = [r.text for r in spark.read.parquet(os.path.join(out, "partials")).orderBy("file_name", "weight").collect()]
     assert partial[0] == "67:cat67" and partial[-1] == "2000:cat2000" and len(partial) == 10
 
 

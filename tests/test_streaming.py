@@ -17,7 +17,7 @@ from keyrank.streaming import items as item_streams
 from keyrank.streaming import loads
 from keyrank.streaming import points as point_streams
 from keyrank.streaming.ranking_store import latest_version, merge_batches, merge_into_ranking, read_ranking
-from keyrank.streaming.sources import ITEM_SCHEMA, LINE_SCHEMA, POINT_SCHEMA
+from keyrank.streaming.sources import ITEM_SCHEMA, LINE_SCHEMA, POINT_SCHEMA, append_once
 
 
 @pytest.fixture()
@@ -218,7 +218,7 @@ def test_hourly_counts_keep_late_points_of_open_hours(spark, run_dir):
 def test_quarantine_holds_each_line_once_after_a_replayed_batch(spark, run_dir):
     bad = spark.createDataFrame([(1, "f", "x", "r"), (2, "f", "y", "r")], "line_id long, file_name string, line string, reason string")
     folder = os.path.join(run_dir, "quarantine")
-    item_streams._quarantine(spark, bad.where("line_id = 1"), folder, 0)
-    item_streams._quarantine(spark, bad, folder, 0)
-    item_streams._quarantine(spark, bad.where("line_id = 2").withColumn("line_id", F.lit(3).cast("long")), folder, 1)
+    append_once(spark, bad.where("line_id = 1"), folder, 0, ["line_id", "file_name"])
+    append_once(spark, bad, folder, 0, ["line_id", "file_name"])
+    append_once(spark, bad.where("line_id = 2").withColumn("line_id", F.lit(3).cast("long")), folder, 1, ["line_id", "file_name"])
     assert sorted(r.line_id for r in spark.read.parquet(folder).collect()) == [1, 2, 3]
