@@ -4,6 +4,8 @@ A line is boilerplate on a site when more than a given ratio of the site's pages
 it.  Exact copies of a page count as one page, so that a page published many times
 does not turn its own text into boilerplate.  On a site at most ``mean distinct lines
 per page / ratio`` lines can pass the ratio, which bounds the list kept for each site.
+The ratio decides on sites of every size; a line only has to be on a second page, as
+otherwise every line of a small site would pass.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, ratio: float, least
     )
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, least_pages: int = 10) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, least_pages: int = 2) -> DataFrame:
     """``docs`` with the boilerplate lines of each site taken out of ``text``, and the
     new column ``n_lines_removed``.
 
