@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from keyrank.llm.tables import materialise, small_batches
 
@@ -30,7 +30,8 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binar
 class ByteLevelEncoder:
     """Token ids of a byte-level BPE tokenizer file, as little-endian 32-bit integers.
 
-    The ids are those of ``tokenizers``.  A space before a visible character always
+    The ids are those of ``tokenizers``.  Texts are first cut at the file's added tokens,
+    such as an end-of-text mark, which have ids of their own.  A space before a visible character always
     starts a new word for such a tokenizer, so texts are cut there and the ids of
     each distinct unit are worked out once and remembered.
     """
@@ -41,12 +42,24 @@ class ByteLevelEncoder:
     _REMEMBERED = 400_000
 
     def __init__(self, path: str):
-        self.model = Tokenizer.from_file(path).model
+        tokenizer = Tokenizer.from_file(path)
+        self.model = tokenizer.model
+        added = sorted(tokenizer.get_added_tokens_decoder().items(), key=lambda item: -len(item[1].content))
+        self.added = {token.content: id.to_bytes(4, "little") for id, token in added}
+        self.marks = regex.compile("|".join(map(self._mark, [token for _, token in added]))) if added else None
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _mark(token: AddedToken) -> str:
+        """A pattern for an added token with the spaces that it takes in."""
+        content = regex.escape(token.content)
+        if token.single_word:
+            content = rf"(?<!\w){content}(?!\w)"
+        return (r"\s*" if token.lstrip else "") + f"({content})" + (r"\s*" if token.rstrip else "")
+
     def _word(self, word: str) -> bytes:
         tokens = self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
         return b"".join([token.id.to_bytes(4, "little") for token in tokens])
@@ -67,6 +80,14 @@ class ByteLevelEncoder:
         return b"".join(out)
 
     def encode(self, text: str) -> bytes:
+        out, start = [], 0
+        for mark in self.marks.finditer(text) if self.marks else ():
+            out += [self._plain(text[start : mark.start()]), self.added[mark[mark.lastindex]]]
+            start = mark.end()
+        return b"".join([*out, self._plain(text[start:])]) if out else self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         first, *rest = self._UNIT.split(text) if self._WIDE_GAP.search(text) else text.split(" ")
         known = self.known
         if len(known) > self._REMEMBERED:

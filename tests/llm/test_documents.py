@@ -11,7 +11,7 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from keyrank.llm.decontamination import drop_leaks, find_leaks
 from keyrank.llm.line_quality import fit_lines, fit_quality, forward_backward, quality
@@ -92,11 +92,21 @@ def test_repeated_passages_equal_brute_force(spark, copies):
 
 def test_token_ids_are_those_of_the_tokenizer():
     theirs, ours = Tokenizer.from_file(TOKENIZER), ByteLevelEncoder(TOKENIZER)
-    theirs.encode_special_tokens = True
-    for text in ("", " ", "a  b", "a   b\n\n  c ", "a\n \nb", "it's 12 o'clock!!", "größer 漢字 x　y", "<|endoftext|> a", "z" * 3000):
+    end = "<|endoftext|>"
+    marked = (end, f"{end} a", f"a  {end}  b", f"x{end}{end}y \n{end}", f"<|endoftext| {end[:-1]}")
+    for text in ("", " ", "a  b", "a   b\n\n  c ", "a\n \nb", "it's 12 o'clock!!", "größer 漢字 x　y", "z" * 3000, *marked):
         assert ours.encode(text) == np.array(theirs.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_added_tokens_take_in_spaces_and_stand_alone_as_the_file_says(tmp_path):
+    theirs = Tokenizer.from_file(TOKENIZER)
+    theirs.add_tokens([AddedToken("<l>", lstrip=True), AddedToken("<r>", rstrip=True), AddedToken("word", single_word=True), AddedToken("<r>>")])
+    theirs.save(str(tmp_path / "more.json"))
+    ours = ByteLevelEncoder(str(tmp_path / "more.json"))
+    for text in ("a  <l>  b", "a  <r>  b", "a <r>> b", "a word, words sword word", "<r> <l> x", "wordword word"):
+        assert ours.encode(text) == np.array(theirs.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+
+
 def test_plan_uses_every_piece_once_and_fills_exactly_where_it_can():
     rnd = random.Random(5)
     counts = {length: rnd.randint(1, 30) for length in rnd.sample(range(1, 101), 60)}
