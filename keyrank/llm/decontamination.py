@@ -5,6 +5,9 @@ after a number turn into typed placeholders.  Windows of template words are hash
 looked up among those of the benchmark.  Where a question has placeholders, its values
 must map one to one onto those of the document, as they do when a question was
 rewritten with other parameters.
+
+Questions that are too short for this, or made up mostly of numbers and names, are looked
+up word for word.
 """
 
 from __future__ import annotations
@@ -46,12 +49,44 @@ def _template(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(F.when(w < "\u0004", F.substring(w, 1, 1)).otherwise(w)))
 
 
-def _windows(template: str) -> Column:
-    """A hash for each window of ``WINDOW`` words of the column ``template``, which must
+def _literal(words: Column) -> Column:
+    """A hash for each word as it stands, whatever its mark."""
+    bare = F.transform(words, lambda w: F.translate(w, _NUMBER + _NAME + _UNIT, ""))
+    return F.transform(F.filter(bare, lambda w: w != ""), lambda w: F.xxhash64(w))
+
+
+def _windows(template: str, width: Column | int = WINDOW) -> Column:
+    """A hash for each window of ``width`` words of the column ``template``, which must
     exist as such: an expression would be worked out again for every window."""
     return F.when(
-        F.size(template) >= WINDOW,
-        F.transform(F.sequence(F.lit(1), F.size(template) - WINDOW + 1), lambda i: F.xxhash64(F.slice(template, i, WINDOW))),
+        F.size(template) >= width,
+        F.transform(F.sequence(F.lit(1), F.size(template) - width + 1), lambda i: F.xxhash64(F.slice(template, i, width))),
+    )
+
+
+def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """(doc_id, item_id, n_windows, item_windows): the ``items`` (item_id, item_words,
+    item_windows) whose words all stand in a row in ``texts``; None without such items.
+
+    An item is found by its windows of literal words, all at their places.  One of fewer
+    than ``WINDOW`` words is a single window."""
+    index = items.select("item_id", "item_windows", _literal(F.col("item_words")).alias("words")).where(F.size("words") > 0)
+    index = index.withColumn("width", F.least(F.size("words"), F.lit(WINDOW))).withColumn("whole", F.size("words") - F.col("width") + 1)
+    index = index.select("item_id", "item_windows", "width", "whole", F.posexplode(_windows("words", F.col("width"))).alias("item_place", "window"))
+    index = materialise(index, "whole-items")
+    widths = {r["width"]: r["count"] for r in index.groupBy("width").count().collect()}
+    if not widths:
+        return None
+    placed = [F.transform(_windows("words", width), lambda h, i: F.struct(i.alias("place"), h.alias("window"))) for width in sorted(widths)]
+    return (
+        texts.select("doc_id", _literal(marked_words(F.col("text"))).alias("words"))
+        .select("doc_id", F.inline(F.flatten(F.array_compact(F.array(*placed)))))
+        .join(F.broadcast(index) if sum(widths.values()) <= MOST_BROADCAST_WINDOWS else index, "window")
+        .groupBy("doc_id", "item_id", "item_windows", "whole", (F.col("place") - F.col("item_place")).alias("shift"))
+        .agg(F.size(F.collect_set("item_place")).alias("found"))
+        .where("found = whole")
+        .withColumn("item_windows", F.coalesce("item_windows", F.col("whole").cast("long")))
+        .select("doc_id", "item_id", F.col("item_windows").cast("int").alias("n_windows"), "item_windows")
     )
 
 
@@ -59,8 +94,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     """(doc_id, item_id, n_windows, item_windows): the benchmark items found in ``docs``,
     and how many of an item's windows the document holds.
 
-    NULL texts and items of fewer than ``WINDOW`` words match nothing; windows made up
-    mostly of placeholders are not looked up.  Rows that share an id count as one
+    Windows made up mostly of placeholders are not looked up.  Items with so few others
+    that none may be missing are also found by all their words in a row, which counts as
+    all their windows; so even an item of one word is found wherever that word stands.
+    NULL texts and items without a letter or digit match nothing.  Rows that share an id count as one
     document, repeated items as one item, and rows without an id are not reported.
     Other columns are not read.
     """
@@ -107,7 +144,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
         .select("doc_id", "item_id", "places")
     )
     plain = likely.join(items.where("NOT open").select("item_id"), "item_id").select("doc_id", "item_id", "places")
-    return enough(plain.union(checked)).select("doc_id", "item_id", "n_windows", "item_windows")
+    leaks = enough(plain.union(checked)).select("doc_id", "item_id", "n_windows", "item_windows")
+    strict = items.join(sizes, "item_id", "left").where(F.col("item_windows").isNull() | (needed == F.col("item_windows")))
+    whole = _whole_items(texts, strict)
+    if whole is None:
+        return leaks
+    return leaks.union(whole).groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("item_windows").alias("item_windows"))
 
 
 def _aligned_slots() -> Column:

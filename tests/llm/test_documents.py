@@ -153,6 +153,26 @@ def test_leaks_are_found_with_other_parameters_only_if_slots_agree(spark):
     assert sorted(r.doc_id for r in drop_leaks(docs, leaks).collect()) == [2, 3, 5, 6]
 
 
+def test_short_and_numeric_questions_are_found_word_for_word(spark):
+    numbers = " ".join(str(i * i) for i in range(40))
+    bench = ["Who wrote Hamlet?", "Compute 12 * 7 + 3 - 5 + 9", numbers, "What is the capital of France?", "Why?", "+ - *", "", None]
+    texts = [
+        "Quiz: who wrote Hamlet? Nobody knows.",
+        "Task: Compute 12 * 7 + 3 - 5 + 9 now",
+        "Compute 12 * 7 + 3 - 5 + 8, or compute 12 and 7",
+        f"Squares {numbers} and so on",
+        "Squares " + numbers.replace(" 400 ", " 401 "),
+        "Question: What is the capital of France? Paris.",
+        "Hamlet wrote: who? + - *",
+        "why",
+        "",
+        None,
+    ]
+    leaks = find_leaks(_docs(spark, texts), spark.createDataFrame(list(enumerate(bench)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(0, 0), (1, 1), (3, 2), (5, 3), (7, 4)]
+    assert all(r.n_windows == r.item_windows for r in leaks)
+
+
 def test_boilerplate_goes_and_copied_pages_do_not_count(spark):
     texts = [f"Menu\nown line {i}\n\nown line {i}" for i in range(30)] + ["copied page\nits text"] * 20 + [None, "Menu", ""]
     got = {r.doc_id: r for r in drop_boilerplate(_docs(spark, texts)).collect()}
