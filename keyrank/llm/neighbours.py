@@ -2,12 +2,13 @@
 
 The graph is built by NN-descent: neighbours of a node are likely neighbours of each
 other, so in every pass each node compares its neighbours among themselves and hands
-better ones on, until little changes.  A query walks the graph greedily: it keeps the
+better ones on, until a pass replaces few links.  A query walks the graph greedily: it keeps the
 nearest nodes met so far and visits their neighbours until none of them is left to
 visit.  The walks of all queries advance together, one Spark join a step.
 
-Vectors of different length get one more component that makes them equally long, which
-turns the largest inner product into the smallest distance.  Equal vectors are one node.
+Vectors of different length are compared as if one more component made them equally long,
+which turns the largest inner product into the smallest distance.  Equal vectors are one
+node.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ DEGREE = 30
 BLOCK = 2000
 ENTRIES = 32
 MOST_PASSES = 12
+FEW_REPLACED = 0.01
+"""The graph is done when a pass replaces at most this share of its links."""
+
 PAIR = "node long, near long, nearness float"
 
 
@@ -35,7 +39,22 @@ def _nearest(pairs: DataFrame, by: str, n: int, of: str = "near") -> DataFrame:
     return pairs.withColumn("rank", rank).where(F.col("rank") <= n).drop("rank")
 
 
-def _first_graph(nodes: DataFrame, degree: int) -> DataFrame:
+def _nearness(x: np.ndarray, y: np.ndarray, longest: float) -> np.ndarray:
+    """Inner products of the rows of ``x`` and ``y``, levelled to the squared length
+    ``longest``, less ``longest``.  Worked out without that large term, in which the
+    differences between short vectors would be rounded away."""
+
+    length = longest**0.5
+
+    def lacking(v: np.ndarray) -> np.ndarray:
+        squares = np.minimum(np.einsum("ij,ij->i", v, v), longest)
+        return squares / (length + np.sqrt(longest - squares))
+
+    a, b = lacking(x)[:, None], lacking(y)
+    return x @ y.T + a * b - length * (a + b)
+
+
+def _first_graph(nodes: DataFrame, degree: int, longest: float) -> DataFrame:
     """Each node's nearest ones within two random blocks of about ``BLOCK`` nodes.  The
     second division links the blocks of the first with each other."""
 
@@ -43,7 +62,7 @@ def _first_graph(nodes: DataFrame, degree: int) -> DataFrame:
         ids, x = block["node"].to_numpy(), np.stack([np.frombuffer(v, "<f4") for v in block["vector"]])
         out = []
         for at in range(0, len(ids), 512):
-            near = x[at : at + 512] @ x.T
+            near = _nearness(x[at : at + 512], x, longest)
             near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
             top = np.argsort(-near, axis=1)[:, : min(degree, len(ids) - 1)]
             out.append(pd.DataFrame({"node": np.repeat(ids[at : at + 512], top.shape[1]), "near": ids[top].ravel(), "nearness": np.take_along_axis(near, top, 1).ravel()}))
@@ -60,7 +79,7 @@ def _both_ways(graph: DataFrame, degree: int) -> DataFrame:
     return graph.union(back).distinct()
 
 
-def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _introduce(batches: Iterator[pa.RecordBatch], longest: float) -> Iterator[pa.RecordBatch]:
     """Compare the neighbours of a node among themselves; pass on what improves on the
     farthest neighbour that either has."""
     for batch in batches:
@@ -68,7 +87,7 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, vectors, worst in zip(*[c.to_pylist() for c in batch.columns], strict=True):
             ids, worst = np.array(ids), np.array(worst, np.float32)
             x = np.frombuffer(b"".join(vectors), "<f2").reshape(len(ids), -1).astype(np.float32)
-            near = x @ x.T
+            near = _nearness(x, x, longest)
             np.fill_diagonal(near, -np.inf)
             a, b = np.nonzero(near > worst[:, None])
             for column, values in zip(found, (ids[a], ids[b], near[a, b]), strict=True):
@@ -77,17 +96,16 @@ def _introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], ["node", "near", "nearness"])
 
 
-def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, longest: float, degree: int = DEGREE) -> DataFrame:
     """(node, near, nearness): about the ``degree`` nearest nodes of each node of
-    ``nodes`` (node, vector as 32-bit floats)."""
+    ``nodes`` (node, vector as 32-bit floats), whose largest squared length is ``longest``."""
 
     @F.pandas_udf("binary")
     def halved(vectors: pd.Series) -> pd.Series:
         return vectors.map(lambda v: np.frombuffer(v, "<f4").astype("<f2").tobytes())
 
     half = materialise(nodes.select(F.col("node").alias("near"), halved("vector").alias("vector")), "half-vectors")
-    graph = materialise(_first_graph(nodes, degree), "graph")
-    total = graph.agg(F.sum("nearness")).first()[0] or 0.0
+    graph = materialise(_first_graph(nodes, degree, longest), "graph")
     for _ in range(MOST_PASSES):
         worst = graph.groupBy(F.col("node").alias("near")).agg(F.min("nearness").alias("worst"))
         groups = (
@@ -98,11 +116,13 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
             .agg(F.collect_list(F.struct("near", "vector", "worst")).alias("g"))
             .select("g.near", "g.vector", "g.worst")
         )
-        better = groups.mapInArrow(_introduce, PAIR)
-        merged = graph.union(better).groupBy("node", "near").agg(F.max("nearness").alias("nearness"))
-        graph = materialise(_nearest(merged, "node", degree), "graph")
-        last, total = total, graph.agg(F.sum("nearness")).first()[0] or 0.0
-        if total - last <= 0.005 * abs(total):
+        better = groups.mapInArrow(lambda batches: _introduce(batches, longest), PAIR)
+        both = graph.withColumn("new", F.lit(False)).union(better.withColumn("new", F.lit(True)))
+        merged = both.groupBy("node", "near").agg(F.max("nearness").alias("nearness"), F.min("new").alias("new"))
+        passed = materialise(_nearest(merged, "node", degree), "graph")
+        graph = passed.drop("new")
+        links, replaced = passed.agg(F.count("*"), F.count_if("new")).first()
+        if replaced <= FEW_REPLACED * links:
             break
     return graph
 
@@ -120,9 +140,7 @@ def _measured(pairs: DataFrame, nodes: DataFrame, blocks: int, keep: int) -> Dat
         ids, x = held["held"].to_numpy(), np.stack([np.frombuffer(v, "<f4") for v in held["held_vector"]]) if len(held) else None
         for query, vector, near in zip(queries["query"], queries["query_vector"], queries["asked"], strict=True):
             at = np.searchsorted(ids, near)
-            q = np.frombuffer(vector, "<f4").copy()
-            q[-1] = 0
-            score = x[at] @ q
+            score = x[at] @ np.frombuffer(vector, "<f4")
             top = np.argsort(-score)[:keep]
             out.append(pd.DataFrame({"query": query, "near": ids[at[top]], "nearness": score[top]}))
         return pd.concat(out) if out else pd.DataFrame({"query": [], "near": [], "nearness": []})
@@ -169,13 +187,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, beam:
     longest = exact.agg(F.max(_product("v", "v"))).first()[0] or 0.0
 
     @F.pandas_udf("binary")
-    def levelled(rows: pd.Series) -> pd.Series:
-        level = lambda v: np.append(v, np.sqrt(max(0.0, longest - v @ v))).astype("<f4").tobytes()
-        return rows.map(level)
+    def packed(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda v: v.astype("<f4").tobytes())
 
-    nodes = materialise(exact.select("node", levelled("v").alias("vector")), "nodes")
+    nodes = materialise(exact.select("node", packed("v").alias("vector")), "nodes")
     asking = members.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"), F.col("v").alias("query_v"))
-    found = search(asking.select("query").distinct(), neighbour_graph(nodes), nodes, max(beam, 2 * k))
+    found = search(asking.select("query").distinct(), neighbour_graph(nodes, longest), nodes, max(beam, 2 * k))
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     first = members.select("vec_id", "node").withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
     close = _nearest(found, "query", k + 12).select("query", F.col("near").alias("node"))

@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from keyrank.llm import neighbours
 from keyrank.llm.neighbours import nearest_neighbours
 from keyrank.llm.url_filter import judge_urls
 from keyrank.llm.warc import BundleReader, archive_folder, parse_records, payload_digest, read_archives, write_archives
@@ -66,3 +67,20 @@ def test_neighbours_against_brute_force(spark):
     few = vectors.where("vec_id < 5")
     assert nearest_neighbours(few, F.col("vec_id") == 0).count() == 4
     assert nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_one_very_long_vector_does_not_end_the_graph_early(spark, monkeypatch):
+    # Small blocks leave as much to the passes over the graph as a large table does.
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    x = np.random.default_rng(4).normal(size=(2000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 20
+    nodes = spark.createDataFrame([(i, v.astype("<f4").tobytes()) for i, v in enumerate(x)], "node long, vector binary")
+    found: dict = {}
+    for r in neighbours.neighbour_graph(nodes, 400.0).collect():
+        found.setdefault(r.node, set()).add(r.near)
+    rest = np.sqrt(np.maximum(0, 400 - (x * x).sum(1)))
+    near = x @ x.T + np.outer(rest, rest)
+    np.fill_diagonal(near, -np.inf)
+    best = np.argsort(-near, axis=1)[:, : neighbours.DEGREE]
+    assert sum(len(found[i] & set(b.tolist())) for i, b in enumerate(best)) >= 0.9 * best.size
