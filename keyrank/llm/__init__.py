@@ -12,6 +12,7 @@ Each module holds one operator that works on any DataFrame:
 * ``warc`` - web archives in seekable Zstandard bundles
 * ``neighbours`` - nearest neighbours by graph search
 * ``suffix_index`` - long repeated byte passages
+* ``periodic_runs`` - stretches that repeat one phrase over and over
 
 ``queries`` applies each one to the tables of a corpus.
 """

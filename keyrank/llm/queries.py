@@ -12,6 +12,7 @@ from keyrank.llm.line_quality import fit_quality, quality
 from keyrank.llm.near_duplicates import near_duplicates
 from keyrank.llm.neighbours import nearest_neighbours
 from keyrank.llm.packing import pack_documents
+from keyrank.llm.periodic_runs import periodic_runs
 from keyrank.llm.site_lines import drop_boilerplate
 from keyrank.llm.suffix_index import drop_repeats
 from keyrank.llm.toxicity import fit_severity, severity
@@ -89,3 +90,21 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document without passages of 100 bytes or more that occur earlier in the corpus."""
     kept = drop_repeats(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and checksums of all its runs and of
+    the text without their repetitions."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("n"), (-r["start"]).alias("s"), (-r["period"]).alias("p"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.s")).alias("start"),
+        F.col("longest.n").alias("length"),
+        (-F.col("longest.p")).alias("period"),
+        F.expr("1000 * longest.n div -longest.p").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
