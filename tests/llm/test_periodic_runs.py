@@ -46,14 +46,14 @@ def test_runs_equal_trying_all_periods(spark):
 def test_odd_rows(spark):
     # Made-up rows: no text, one word, separators of all kinds, one long loop, repeated and missing ids.
     rows = [
-        (1, None, "x"), (2, "", "x"), (3, " \t\r\n", None), (4, "word", "x"), (5, "no break " * 6, "x"),
+        (1, None, "x"), (2, "", "x"), (3, " \t\r\n", None), (4, "word", "x"), (5, "no\u00a0break " * 6, "x"),
         (6, "a b " * 150_000, "x"), (7, "Go go Go go Go go Go go", "x"), (7, "Go go Go go Go go Go go", "x"), (None, "é " * 6, "x"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, runs string")
     got = sorted(((r.doc_id or 0, r.n_words, [tuple(x) for x in r.runs], r.collapsed) for r in periodic_runs(docs).collect()))
     assert got == [
         (0, 6, [(0, 6, 1)], "é"), (1, 0, [], ""), (2, 0, [], ""), (3, 0, [], ""), (4, 1, [], "word"),
-        (5, 6, [(0, 6, 1)], "no break"), (6, 300_000, [(0, 300_000, 2)], "a b"), (7, 8, [(0, 8, 2)], "Go go"), (7, 8, [(0, 8, 2)], "Go go"),
+        (5, 6, [(0, 6, 1)], "no\u00a0break"), (6, 300_000, [(0, 300_000, 2)], "a b"), (7, 8, [(0, 8, 2)], "Go go"), (7, 8, [(0, 8, 2)], "Go go"),
     ]
     assert periodic_runs(docs.limit(0)).collect() == []
 
