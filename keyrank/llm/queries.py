@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyrank.llm.decontamination import find_leaks
+from keyrank.llm.lexical_search import index_documents, search
 from keyrank.llm.line_quality import fit_quality, quality
 from keyrank.llm.near_duplicates import near_duplicates
 from keyrank.llm.neighbours import nearest_neighbours
@@ -108,3 +109,9 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    index = index_documents(read_table(spark, tables_dir, "documents"))
+    return search(index, read_table(spark, tables_dir, "benchmark"), top=50)
