@@ -12,6 +12,7 @@ Each module holds one operator that works on any DataFrame:
 * ``warc`` - web archives in seekable Zstandard bundles
 * ``neighbours`` - nearest neighbours by graph search
 * ``suffix_index`` - long repeated byte passages
+* ``byte_pairs`` - token ids of a byte-level BPE vocabulary, and back
 * ``lexical_search`` - documents ranked by the words of a question
 * ``periodic_runs`` - stretches that repeat one phrase over and over
 

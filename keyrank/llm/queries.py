@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyrank.llm.byte_pairs import decode_tokens, encode_texts
 from keyrank.llm.decontamination import find_leaks
 from keyrank.llm.lexical_search import index_documents, search
 from keyrank.llm.line_quality import fit_quality, quality
@@ -115,3 +116,16 @@ def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match the words of each benchmark item best."""
     index = index_documents(read_table(spark, tables_dir, "documents"))
     return search(index, read_table(spark, tables_dir, "benchmark"), top=50)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of the token ids of every document and of the bytes they decode to.  The
+    file of ranks lies in the folder named by ``TOKENIZER_DIR``."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = decode_tokens(encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.expr("cast(octet_length(token_ids) div 4 as long)").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
