@@ -7,6 +7,8 @@
   stream runs.
 * :func:`start_weight_file_ranking` does the same for landed ``id,weight``
   text lines, quarantining malformed lines.
+* :func:`start_current_weights` follows the weight that each item has now, which may
+  fall or be withdrawn; :func:`current_weight_ranking` ranks them.
 * :func:`start_windowed_top_n` ranks each hour of record time separately and
   emits an hour's top ``n`` once the event-time watermark closes it.
 """
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyrank.operators.ranking import top_n
 from keyrank.sources.lines import classify_weight_lines
 from keyrank.streaming.ranking_store import merge_into_ranking, read_ranking
-from keyrank.streaming.sources import ITEM_SCHEMA, LINE_SCHEMA, append_once, read_landed, start
+from keyrank.streaming.sources import ITEM_SCHEMA, LINE_SCHEMA, append_once, log_changes, read_landed, start
 
 
 def start_top_n(
@@ -58,6 +61,34 @@ def current_ranking(spark: SparkSession, store_dir: str, by: Sequence[str] = ())
     return ranking.select(*by, "rnk", "weight", "item_id")
 
 
+def start_current_weights(
+    spark: SparkSession,
+    landing_dir: str,
+    log_dir: str,
+    checkpoint_dir: str,
+    trigger: dict | None = None,
+    max_files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Keep each item's current record: the one recorded last, equal times by the largest
+    ``rec_id``.  A record that arrives late replaces no newer one, and a redelivered one
+    changes nothing.  The state holds one record per item; rows without an item are left
+    out."""
+    records = read_landed(spark, landing_dir, ITEM_SCHEMA, max_files_per_batch).where("item_id IS NOT NULL")
+    current = records.groupBy("item_id").agg(F.max(F.struct("recorded_at", "rec_id", "weight")).alias("latest"))
+    return log_changes(current, log_dir, checkpoint_dir, trigger)
+
+
+def current_weight_ranking(spark: SparkSession, log_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` largest distinct weights that items have now: rnk, weight, item_id.
+
+    An item whose current weight is NULL is withdrawn.  Replaced weights don't rank, so an
+    item pushed out of the ranking returns when those above it fall.  Of items with the
+    same weight the one with the newest ``rec_id`` stands for all.
+    """
+    current = spark.read.parquet(log_dir).groupBy("item_id").agg(F.max("latest").alias("latest")).select("item_id", "latest.*")
+    return top_n(current, "weight", "item_id", "rec_id", n).select("rnk", "weight", "item_id")
+
+
 def start_weight_file_ranking(
     spark: SparkSession,
     landing_dir: str,

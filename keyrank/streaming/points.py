@@ -13,6 +13,8 @@
   and a replayed micro-batch logs the same values again.
 * :func:`start_late_counts` does so for the points that arrived late, and forgets
   points once the arrival-time watermark has passed them.
+* :func:`start_sessions` cuts each series into stretches of activity; a late point may
+  join two of them.
 * :func:`start_time_buckets` emits hourly per-key summaries once the event-time
   watermark passes the end of the hour; later points for a closed hour are
   dropped, as are redeliveries within the watermark.
@@ -20,13 +22,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyrank.operators.series import secondary_sort_rows
 from keyrank.plans.upsert import merge_points
-from keyrank.streaming.sources import POINT_SCHEMA, read_landed, start
+from keyrank.streaming.sources import POINT_SCHEMA, log_changes, read_landed, start
 
 
 def _unique(points: DataFrame, redelivery_window: str | None) -> DataFrame:
@@ -109,13 +111,7 @@ def start_group_sizes(
 
 def _log_counts(points: DataFrame, n: str, log_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     """Count the rows of each key and append the counts that a micro-batch changed."""
-    counts = points.groupBy("series_key").agg(F.count(F.lit(1)).alias(n))
-
-    def log_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_dir)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(log_changes).option("checkpointLocation", checkpoint_dir)
-    return start(writer, trigger)
+    return log_changes(points.groupBy("series_key").agg(F.count(F.lit(1)).alias(n)), log_dir, checkpoint_dir, trigger)
 
 
 def group_sizes(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -157,6 +153,47 @@ def late_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     return spark.read.parquet(log_dir).groupBy("series_key").agg(F.max("n_late").alias("n_late"))
 
 
+def start_sessions(
+    spark: SparkSession,
+    landing_dir: str,
+    log_dir: str,
+    checkpoint_dir: str,
+    gap: int = 3600,
+    trigger: dict | None = None,
+    max_files_per_batch: int | None = None,
+    redelivery_window: str | None = None,
+) -> StreamingQuery:
+    """Keep what :func:`series_sessions` needs to cut each series where two consecutive
+    points lie more than ``gap`` seconds apart.
+
+    Points within one cell of ``gap`` seconds always share a session, so the state holds
+    a cell's first and last time and its number of distinct points, however many there
+    are.  Cells never close: a point counts however late it is.  Rows without key or time
+    are left out.  See :func:`start_point_dedup` for ``redelivery_window``.
+    """
+    points = read_landed(spark, landing_dir, POINT_SCHEMA, max_files_per_batch).where("series_key IS NOT NULL AND t IS NOT NULL")
+    cells = (
+        _unique(points, redelivery_window)
+        .groupBy("series_key", F.floor(F.col("t") / gap).alias("cell"))
+        .agg(F.min("t").alias("start_t"), F.max("t").alias("end_t"), F.count(F.lit(1)).alias("n"))
+    )
+    return log_changes(cells, log_dir, checkpoint_dir, trigger)
+
+
+def series_sessions(spark: SparkSession, log_dir: str, gap: int = 3600) -> DataFrame:
+    """All sessions so far: series_key, start_t, end_t and n, its distinct points.
+    ``gap`` must be that of :func:`start_sessions`."""
+    cells = spark.read.parquet(log_dir).groupBy("series_key", "cell").agg(F.min("start_t").alias("start_t"), F.max("end_t").alias("end_t"), F.max("n").alias("n"))
+    along = Window.partitionBy("series_key").orderBy("cell")
+    opens = F.coalesce(F.col("start_t").cast("long") - F.lag("end_t").over(along) > gap, F.lit(True))
+    numbered = cells.withColumn("opens", opens).withColumn("session", F.sum(F.col("opens").cast("int")).over(along))
+    return (
+        numbered.groupBy("series_key", "session")
+        .agg(F.min("start_t").alias("start_t"), F.max("end_t").alias("end_t"), F.sum("n").alias("n"))
+        .drop("session")
+    )
+
+
 def start_time_buckets(
     spark: SparkSession,
     landing_dir: str,

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyrank.sources.text import locate_lines
 
@@ -63,3 +64,14 @@ def start(writer, trigger: dict | None):
     """Start a stream writer with ``trigger`` (for example
     ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``)."""
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def log_changes(groups: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
+    """Start a running aggregation and append to ``log_dir`` the groups that each
+    micro-batch changed.  A batch that runs again after a stop logs the same values
+    again, so readers must take a group's largest or newest values, never their sum."""
+
+    def log(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_dir)
+
+    return start(groups.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", checkpoint_dir), trigger)

@@ -3,6 +3,7 @@ running results equal the batch results over the same records."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import uuid
@@ -222,3 +223,30 @@ def test_quarantine_holds_each_line_once_after_a_replayed_batch(spark, run_dir):
     append_once(spark, bad, folder, 0, ["line_id", "file_name"])
     append_once(spark, bad.where("line_id = 2").withColumn("line_id", F.lit(3).cast("long")), folder, 1, ["line_id", "file_name"])
     assert sorted(r.line_id for r in spark.read.parquet(folder).collect()) == [1, 2, 3]
+
+
+def test_sessions_join_when_a_late_point_closes_the_gap(spark, run_dir):
+    landing, log, ckpt = (os.path.join(run_dir, d) for d in ("landing", "log", "ckpt"))
+    rows = [(1, "a", 0), (2, "a", 7200), (3, "a", 7300), (4, "b", -50), (5, None, 9), (6, "b", None), (7, "a", 20_000)]
+    late = [(8, "a", 3600), (2, "a", 7200), (9, "a", 10_901), (10, "b", 3550)]
+    sessions = []
+    for part, points in enumerate((rows, late)):
+        _land(spark.createDataFrame([(*p, 1, None) for p in points], POINT_SCHEMA), landing, part)
+        point_streams.start_sessions(spark, landing, log, ckpt).awaitTermination()
+        sessions.append(sorted(map(tuple, point_streams.series_sessions(spark, log).collect())))
+    assert sessions[0] == [("a", 0, 0, 1), ("a", 7200, 7300, 2), ("a", 20_000, 20_000, 1), ("b", -50, -50, 1)]
+    assert sessions[1] == [("a", 0, 7300, 4), ("a", 10_901, 10_901, 1), ("a", 20_000, 20_000, 1), ("b", -50, 3550, 2)]
+
+
+def test_ranking_of_current_weights_takes_corrections(spark, run_dir):
+    landing, log, ckpt = (os.path.join(run_dir, d) for d in ("landing", "log", "ckpt"))
+    record = lambda rec, item, weight, hour: (rec, item, weight, None, 0, dt.datetime(2026, 11, 3, hour))
+    steps = [
+        ([record(1, "a", 90, 1), record(2, "b", 80, 1), record(3, "c", 70, 1), record(4, None, 99, 1)], [(1, 90, "a"), (2, 80, "b")]),
+        ([record(5, "a", 10, 2), record(6, "b", 95, 0)], [(1, 80, "b"), (2, 70, "c")]),  # a falls; an old record of b is late
+        ([record(7, "b", None, 3), record(8, "d", 70, 3), record(5, "a", 10, 2)], [(1, 70, "d"), (2, 10, "a")]),  # b is withdrawn
+    ]
+    for part, (records, want) in enumerate(steps):
+        _land(spark.createDataFrame(records, ITEM_SCHEMA), landing, part)
+        item_streams.start_current_weights(spark, landing, log, ckpt).awaitTermination()
+        assert [tuple(r) for r in item_streams.current_weight_ranking(spark, log, n=2).orderBy("rnk").collect()] == want

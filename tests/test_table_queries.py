@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from keyrank.plans import items, jobs, lines, points
+from keyrank.plans import items, jobs, lines, points, timelines
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
-MODULES = (points, items, lines, jobs)
+MODULES = (points, items, lines, jobs, timelines)
 
 
 def _cases():
