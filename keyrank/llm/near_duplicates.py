@@ -37,7 +37,7 @@ from keyrank.llm.words import chunks, shingle_hashes
 
 HASHES = 120
 BATCH = 24
-FREQUENCY_SLOTS = 1 << 16
+FREQUENCY_SLOTS = 1 << 20
 
 
 def _multipliers() -> np.ndarray:
@@ -94,7 +94,7 @@ def _signatures(shingle_words: int):
 
 
 def _frequencies(texts: DataFrame, shingle_words: int) -> np.ndarray:
-    """How many documents hold shingles of each hash slot.  The number of slots is
+    """How many of ``texts`` hold shingles of each hash slot.  The number of slots is
     fixed, so the array fits the driver and the tasks at any corpus size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,17 +106,20 @@ def _frequencies(texts: DataFrame, shingle_words: int) -> np.ndarray:
         slots = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(held[slots])], ["slot", "n"])
 
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(FREQUENCY_SLOTS, np.int64)
-    for slot, n in texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
-        total[slot] = n
+    total[found["slot"].to_numpy()] = found["n"].to_numpy()
     return total
 
 
-def _rare_shingles(docs: DataFrame, frequencies: np.ndarray, shingle_words: int, similarity: float) -> DataFrame:
-    """(doc_id, shingle, place, size) for the rarest shingles of each text, as many
-    as can hold the first one in common with a document of the given similarity."""
+def _rare_shingles(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """(doc_id, shingle, place, size) for the shingles of each text that are rarest among
+    ``docs``, as many as can hold the first one in common with a document of the given
+    similarity."""
+    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, shingle_words))
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequencies = shared.value
         for batch in small_batches(batches):
             at = 0
             for part in chunks(batch.column(1).cast(pa.binary()).to_pylist()):
@@ -238,7 +241,8 @@ def near_duplicates(
     placed = materialise(label(label(members, "doc_id", "own"), "hub", "main"), "placed")
     mixed = placed.where("own != main").select("band").distinct()
     open_docs = placed.join(mixed, "band", "left_semi").groupBy("doc_id").agg(F.first("own").alias("own"), F.max(F.expr("own != main")).alias("outside"))
-    rare = _rare_shingles(texts.join(open_docs, "doc_id", "left_semi"), _frequencies(texts, shingle_words), shingle_words, similarity)
+    open_docs = materialise(open_docs, "open-documents")
+    rare = _rare_shingles(texts.join(open_docs, "doc_id", "left_semi"), shingle_words, similarity)
     rare = materialise(rare.join(open_docs, "doc_id"), "rare-shingles")
     x, y = rare.where("outside").alias("x"), rare.alias("y")
     enough = similarity / (1 + similarity)
