@@ -91,8 +91,8 @@ def _whole_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """(doc_id, item_id, n_windows, item_windows): the benchmark items found in ``docs``,
-    and how many of an item's windows the document holds.
+    """(doc_id, item_id, n_windows, item_windows, item_words): the benchmark items found in
+    ``docs``, how many of an item's windows the document holds, and the item's length.
 
     Windows made up mostly of placeholders are not looked up.  Items with so few others
     that none may be missing are also found by all their words in a row, which counts as
@@ -147,9 +147,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     leaks = enough(plain.union(checked)).select("doc_id", "item_id", "n_windows", "item_windows")
     strict = items.join(sizes, "item_id", "left").where(F.col("item_windows").isNull() | (needed == F.col("item_windows")))
     whole = _whole_items(texts, strict)
-    if whole is None:
-        return leaks
-    return leaks.union(whole).groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("item_windows").alias("item_windows"))
+    if whole is not None:
+        most = [F.max(c).alias(c) for c in ("n_windows", "item_windows")]
+        leaks = leaks.union(whole).groupBy("doc_id", "item_id").agg(*most)
+    lengths = items.select("item_id", F.size(_literal(F.col("item_words"))).alias("item_words"))
+    return leaks.join(lengths, "item_id").select("doc_id", "item_id", "n_windows", "item_windows", "item_words")
 
 
 def _aligned_slots() -> Column:
@@ -161,7 +163,9 @@ def _aligned_slots() -> Column:
     return F.transform(slots, lambda p: F.struct(p["mine"].alias("mine"), p["theirs"].alias("theirs")))
 
 
-def drop_leaks(docs: DataFrame, leaks: DataFrame, id: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents named in ``leaks``; rows without an id stay."""
-    found = materialise(leaks.select(F.col("doc_id").alias("_leak_id")).distinct(), "leaks")
+def drop_leaks(docs: DataFrame, leaks: DataFrame, id: str = "doc_id", least_item_words: int = 5) -> DataFrame:
+    """``docs`` without the documents that :func:`find_leaks` names for an item of at least
+    ``least_item_words`` words.  Shorter items, such as a single common word, stand in any
+    text, so holding one says nothing.  Rows without an id stay."""
+    found = materialise(leaks.where(F.col("item_words") >= least_item_words).select(F.col("doc_id").alias("_leak_id")).distinct(), "leaks")
     return docs.join(found, F.col(id) == F.col("_leak_id"), "left_anti")

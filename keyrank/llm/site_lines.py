@@ -4,8 +4,9 @@ A line is boilerplate on a site when more than a given ratio of the site's pages
 it.  Exact copies of a page count as one page, so that a page published many times
 does not turn its own text into boilerplate.  On a site at most ``mean distinct lines
 per page / ratio`` lines can pass the ratio, which bounds the list kept for each site.
-The ratio decides on sites of every size; a line only has to be on a second page, as
-otherwise every line of a small site would pass.
+The ratio decides on sites of every size; a line only has to be on three pages, as
+otherwise every line of a small site would pass, or all that two editions of one article
+have in common.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, ratio: float, least
     )
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, least_pages: int = 2) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.05, least_pages: int = 3, removed: str = "n_lines_removed") -> DataFrame:
     """``docs`` with the boilerplate lines of each site taken out of ``text``, and the
-    new column ``n_lines_removed``.
+    new column ``removed`` with their number, which replaces one of that name.
 
     All other lines keep their order, repeats and line ends.  A document keeps its row
     even if nothing is left of its text.  NULL texts stay NULL, and rows without a site
@@ -56,6 +57,6 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
         "_boilerplate_kept", F.when(F.col("_boilerplate_lines").isNotNull(), kept)
     )
     return marked.select(
-        *[F.coalesce(F.array_join("_boilerplate_kept", "\n"), F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns],
-        F.coalesce(F.size(lines) - F.size("_boilerplate_kept"), F.lit(0)).alias("n_lines_removed"),
+        *[F.coalesce(F.array_join("_boilerplate_kept", "\n"), F.col(c)).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns if c != removed],
+        F.coalesce(F.size(lines) - F.size("_boilerplate_kept"), F.lit(0)).alias(removed),
     )

@@ -185,14 +185,16 @@ def test_boilerplate_goes_and_copied_pages_do_not_count(spark):
 def test_boilerplate_goes_from_sites_of_every_size(spark):
     docs = None
     for pages in (2, 5, 7, 9, 50, 100):
-        shared = max(2, pages // 20 + 1)
+        shared = max(3, pages // 20 + 1)
         texts = [f"own line {i}" + "\nfooter" * (i < shared) + "\nrare" * (i < pages // 20) for i in range(pages)]
         site = _docs(spark, texts, source=f"{pages} pages")
         docs = site if docs is None else docs.union(site)
     for r in drop_boilerplate(docs).collect():
         pages = int(r.source.split()[0])
-        assert r.text == f"own line {r.doc_id}" + "\nrare" * (r.doc_id < pages // 20), r.source
-        assert r.n_lines_removed == (r.doc_id < max(2, pages // 20 + 1)), r.source
+        # Of two pages neither can tell whether a line they share belongs to the site.
+        footer = "\nfooter" * (pages == 2)
+        assert r.text == f"own line {r.doc_id}" + footer + "\nrare" * (r.doc_id < pages // 20), r.source
+        assert r.n_lines_removed == (pages > 2 and r.doc_id < max(3, pages // 20 + 1)), r.source
 
 
 def test_severity_orders_grades_and_leaves_clean_texts_alone(spark):
