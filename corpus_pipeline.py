@@ -6,7 +6,9 @@ pieces.  Run one after another with :func:`run`, which writes every stage's resu
 as Parquet below ``spark.checkpoint.dir``, so a lost executor never costs more than
 the stage at work.
 
-Rows with a NULL id or text pass through every filter; empty tables stay empty.
+Rows with a NULL id or text pass through every filter; empty tables stay empty.  Exact
+repeats of a row share its fate.  Further columns of ``documents`` are carried along to
+the last stage, whatever their names, unless these start with an underscore.
 """
 
 from __future__ import annotations
@@ -37,10 +39,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that many documents of their source share."""
-    cleaned = drop_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.when(F.col("n_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).drop(
-        "n_lines_removed"
-    )
+    cleaned = drop_boilerplate(docs, removed="_lines_removed")
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("_lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return cleaned.drop("_lines_removed")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
