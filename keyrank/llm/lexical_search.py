@@ -30,16 +30,23 @@ from keyrank.llm.tables import materialise, small_batches
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-_HELD_POSTINGS = 1 << 22
+_HELD_POSTINGS = 1 << 20  # of the blocks that a task puts in order
+_SCORED_POSTINGS = 1 << 19  # that a task works on at once
 _PAIRS_AT_ONCE = 1 << 20
 _TO_TERMS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).translate(bytes.maketrans(UPPER.encode(), LOWER.encode()))
 
-BLOCK = "norm long, docs array<long>, terms array<binary>, term_ends array<int>, occurrences array<int>, group_ends array<int>, members array<int>"
+BLOCK = "norm long, postings binary"
 
 
-def _lists(arrays: list[pa.Array]) -> list[pa.Array]:
-    """Each array as the only row of a list column."""
-    return [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in arrays]
+def _pack(columns: dict[str, pa.Array]) -> bytes:
+    """Arrays of any lengths as one compressed value.  So the rows of a scan take no more
+    memory than they take on disk, and a task unpacks one block after another."""
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in columns.values()]
+    batch = pa.RecordBatch.from_arrays(lists, list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
 def _block(norm: int, docs: list[int], texts: list[bytes]) -> pa.RecordBatch:
@@ -56,9 +63,9 @@ def _block(norm: int, docs: list[int], texts: list[bytes]) -> pa.RecordBatch:
     group_ends = np.flatnonzero(last) + 1
     group_term = term[last]
     term_ends = np.searchsorted(group_term, np.arange(len(flat.dictionary)), side="right")
-    whole = [pa.array(x, pa.int32()) for x in (term_ends, count[last], group_ends, member)]
-    columns = [pa.array([norm], pa.int64()), *_lists([pa.array(docs, pa.int64()), flat.dictionary, *whole])]
-    return pa.RecordBatch.from_arrays(columns, ["norm", "docs", "terms", "term_ends", "occurrences", "group_ends", "members"])
+    whole = {"term_ends": term_ends, "occurrences": count[last], "group_ends": group_ends, "members": member}
+    postings = {"docs": pa.array(docs, pa.int64()), "terms": flat.dictionary} | {name: pa.array(x, pa.int32()) for name, x in whole.items()}
+    return pa.RecordBatch.from_arrays([pa.array([norm], pa.int64()), pa.array([_pack(postings)], pa.binary())], ["norm", "postings"])
 
 
 def _blocks(block_bytes: int):
@@ -82,6 +89,7 @@ def _blocks(block_bytes: int):
 
 def count_terms(texts: pa.Array) -> pa.Array:
     """How many terms each text has, repeats included; none if it is NULL."""
+    pa.default_memory_pool().release_unused()  # what earlier batches and tasks left in this worker
     return pa.array([len((t.as_py() or b"").translate(_TO_TERMS).split()) for t in texts], pa.int64())
 
 
@@ -107,14 +115,14 @@ def index_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", blo
 class _Block:
     """One block of the index, and where the terms of the questions lie in it."""
 
-    def __init__(self, row: dict[str, pa.Scalar], vocabulary: pa.Array):
-        array = lambda name: row[name].values.to_numpy()
+    def __init__(self, norm: int, postings: pa.Buffer, vocabulary: pa.Array):
+        row = pa.ipc.open_stream(postings).read_next_batch()
+        array = lambda name: row.column(name).values.to_numpy()
         self.docs, self.members = array("docs"), array("members")
         first = lambda ends: np.concatenate([[0], ends]).astype(np.int64)
         self.term_ends, self.group_ends = first(array("term_ends")), first(array("group_ends"))
-        self.place = pc.index_in(vocabulary, value_set=row["terms"].values).fill_null(-1).to_numpy()
-        occurrences, norm = array("occurrences").astype(np.int64), row["norm"].as_py()
-        distinct, which = np.unique(occurrences, return_inverse=True)
+        self.place = pc.index_in(vocabulary, value_set=row.column("terms").values).fill_null(-1).to_numpy()
+        distinct, which = np.unique(array("occurrences").astype(np.int64), return_inverse=True)
         self.impact = (1_000_000_000 * distinct // (1000 * distinct + 20 * norm))[which]
 
     def holders(self) -> np.ndarray:
@@ -124,9 +132,9 @@ class _Block:
 
 
 def _read(batches: Iterator[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[_Block]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield _Block({name: batch.column(name)[i] for name in batch.schema.names}, vocabulary)
+    for batch in small_batches(batches, rows=16):
+        for norm, postings in zip(*batch.columns, strict=True):
+            yield _Block(norm.as_py(), postings.as_buffer(), vocabulary)
 
 
 @dataclass
@@ -164,7 +172,7 @@ def _visit(block: _Block, bound: np.ndarray, asked: _Questions, best: _Best) ->
     open_ = np.flatnonzero(bound >= best.least)
     gains = np.repeat(block.impact, np.diff(block.group_ends))
     # A question meets each posting at most once, which bounds the arrays below.
-    at_once = max(1, _HELD_POSTINGS // len(block.members))
+    at_once = max(1, _SCORED_POSTINGS // len(block.members))
     for at in range(0, len(open_), at_once):
         some = open_[at : at + at_once]
         number = np.full(len(bound), -1)
@@ -213,7 +221,8 @@ def _ask(index: DataFrame, asked: _Questions, top: int) -> DataFrame:
             size += len(block.members)
             if size > _HELD_POSTINGS:
                 visit_all(held)
-                held, size = [], 0
+                held, size, block = [], 0, None
+                pa.default_memory_pool().release_unused()
         visit_all(held)
         yield pa.RecordBatch.from_arrays([asked.ids.take(pa.array(best.question)), pa.array(best.doc), pa.array(best.score)], ["item_id", "doc_id", "score"])
 
