@@ -33,6 +33,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HELD_POSTINGS = 1 << 20  # of the blocks that a task puts in order
 _SCORED_POSTINGS = 1 << 19  # that a task works on at once
 _PAIRS_AT_ONCE = 1 << 20
+_LONG_TEXT = 1 << 15  # bytes
 _TO_TERMS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).translate(bytes.maketrans(UPPER.encode(), LOWER.encode()))
 
 BLOCK = "norm long, postings binary"
@@ -108,7 +109,11 @@ def index_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", blo
     total = counted.agg(F.count("*").alias("docs"), F.coalesce(F.sum("n"), F.lit(1)).alias("terms")).first()
     norm = F.expr(f"50 + (50 * n * {total.docs}L) div {total.terms}L")
     # Ranges of norm and id: a norm shared by very many documents spreads over several tasks.
-    dealt = counted.select(norm.alias("norm"), "doc_id", "text").repartitionByRange("norm", "doc_id")
+    # Long texts stay where they are read.  Few share a norm, and a range of nothing but the
+    # longest ones would not fit a task.
+    normed = counted.select(norm.alias("norm"), "doc_id", "text")
+    is_long = F.octet_length("text") > _LONG_TEXT
+    dealt = normed.where(~is_long).repartitionByRange("norm", "doc_id").union(normed.where(is_long))
     return materialise(dealt.sortWithinPartitions("norm", "doc_id").mapInArrow(_blocks(block_bytes), BLOCK), "lexical-index")
 
 
