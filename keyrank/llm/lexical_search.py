@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyrank.llm.tables import materialise, small_batches
+from keyrank.llm.tables import materialise, rows_per_batch, small_batches
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -114,7 +114,8 @@ def index_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", blo
     normed = counted.select(norm.alias("norm"), "doc_id", "text")
     is_long = F.octet_length("text") > _LONG_TEXT
     dealt = normed.where(~is_long).repartitionByRange("norm", "doc_id").union(normed.where(is_long))
-    return materialise(dealt.sortWithinPartitions("norm", "doc_id").mapInArrow(_blocks(block_bytes), BLOCK), "lexical-index")
+    with rows_per_batch(docs.sparkSession, 256):
+        return materialise(dealt.sortWithinPartitions("norm", "doc_id").mapInArrow(_blocks(block_bytes), BLOCK), "lexical-index")
 
 
 class _Block:
@@ -232,12 +233,14 @@ def _ask(index: DataFrame, asked: _Questions, top: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([asked.ids.take(pa.array(best.question)), pa.array(best.doc), pa.array(best.score)], ["item_id", "doc_id", "score"])
 
     shared = spark.sparkContext.broadcast(asked)
-    counts = dict(index.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
+    with rows_per_batch(spark, 8):
+        counts = dict(index.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
     docs = counts.get(len(asked.vocabulary), 0)
     weight = [math.floor(1000 * math.log((2 * docs + 2) / (2 * counts.get(t, 0) + 1))) for t in range(len(asked.vocabulary))]
     asked.weight = np.array(weight, np.int64)[asked.term]
     shared = spark.sparkContext.broadcast(asked)
-    return index.mapInArrow(search, "item_id long, doc_id long, score long")
+    with rows_per_batch(spark, 8):
+        return materialise(index.mapInArrow(search, "item_id long, doc_id long, score long"), "best-of-tasks")
 
 
 def search(index: DataFrame, items: DataFrame, top: int = 50, id: str = "item_id", text: str = "text") -> DataFrame:
