@@ -218,16 +218,19 @@ def drop_repeats(docs: DataFrame, batches: int = 2, id: str = "doc_id", text: st
     base = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("body"))
     known = base.where("doc_id IS NOT NULL").where(F.octet_length("body") >= LENGTH)
     # A later copy of a whole text is a repeat from end to end; only first ones are indexed.
+    # The table of later copies is mostly small, so Spark can leave the texts in place.
     firsts = materialise(known.groupBy(F.sha2("body", 256).alias("sha")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "first-copies")
-    indexed = known.join(firsts.distinct(), "doc_id", "left_semi")
+    copies = materialise(known.select("doc_id").join(firsts, "doc_id", "left_anti").distinct(), "later-copies")
+    indexed = known.join(copies, "doc_id", "left_anti")
     ranges = repeated_ranges(indexed, batches).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "beyond"))).alias("ranges"))
-    marks = firsts.distinct().join(ranges, "doc_id", "left").select(F.col("doc_id").alias("marked"), "ranges")
+    whole = copies.select(F.col("doc_id").alias("copy"))
+    marks = ranges.select(F.col("doc_id").alias("marked"), "ranges")
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(parts):
             rows = []
-            for doc, body, is_first, spans in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                if doc is not None and not is_first and len(body) >= LENGTH:
+            for doc, body, is_copy, spans in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if is_copy and len(body) >= LENGTH:
                     spans = [{"first": 0, "beyond": len(body)}]
                 kept, at, removed, runs = [], 0, 0, 0
                 for span in spans or []:
@@ -242,5 +245,6 @@ def drop_repeats(docs: DataFrame, batches: int = 2, id: str = "doc_id", text: st
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = base.join(marks, F.col("doc_id") == F.col("marked"), "left").select("doc_id", "body", F.col("marked").isNotNull(), "ranges")
+    joined = base.join(whole, F.col("doc_id") == F.col("copy"), "left").join(marks, F.col("doc_id") == F.col("marked"), "left")
+    joined = joined.select("doc_id", "body", F.col("copy").isNotNull(), "ranges")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
