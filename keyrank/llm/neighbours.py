@@ -79,6 +79,23 @@ def _both_ways(graph: DataFrame, degree: int) -> DataFrame:
     return graph.union(back).distinct()
 
 
+def _halved(vectors: pd.Series) -> pd.Series:
+    """Each vector (32-bit floats) as its length and its direction in 16-bit floats, which
+    keeps very long and very short vectors equally exact."""
+
+    def halve(vector: bytes) -> bytes:
+        v = np.frombuffer(vector, "<f4")
+        length = np.linalg.norm(v)
+        return length.astype("<f4").tobytes() + (v / (length or 1)).astype("<f2").tobytes()
+
+    return vectors.map(halve)
+
+
+def _from_halved(vectors: list[bytes]) -> np.ndarray:
+    rows = np.frombuffer(b"".join(vectors), np.uint8).reshape(len(vectors), -1)
+    return rows[:, :4].copy().view("<f4") * rows[:, 4:].copy().view("<f2").astype(np.float32)
+
+
 def _introduce(batches: Iterator[pa.RecordBatch], longest: float) -> Iterator[pa.RecordBatch]:
     """Compare the neighbours of a node among themselves; pass on what improves on the
     farthest neighbour that either has."""
@@ -86,7 +103,7 @@ def _introduce(batches: Iterator[pa.RecordBatch], longest: float) -> Iterator[pa
         found = ([], [], [])
         for ids, vectors, worst in zip(*[c.to_pylist() for c in batch.columns], strict=True):
             ids, worst = np.array(ids), np.array(worst, np.float32)
-            x = np.frombuffer(b"".join(vectors), "<f2").reshape(len(ids), -1).astype(np.float32)
+            x = _from_halved(vectors)
             near = _nearness(x, x, longest)
             np.fill_diagonal(near, -np.inf)
             a, b = np.nonzero(near > worst[:, None])
@@ -100,11 +117,8 @@ def neighbour_graph(nodes: DataFrame, longest: float, degree: int = DEGREE) -> D
     """(node, near, nearness): about the ``degree`` nearest nodes of each node of
     ``nodes`` (node, vector as 32-bit floats), whose largest squared length is ``longest``."""
 
-    @F.pandas_udf("binary")
-    def halved(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda v: np.frombuffer(v, "<f4").astype("<f2").tobytes())
-
-    half = materialise(nodes.select(F.col("node").alias("near"), halved("vector").alias("vector")), "half-vectors")
+    half = F.pandas_udf(_halved, "binary")
+    half = materialise(nodes.select(F.col("node").alias("near"), half("vector").alias("vector")), "half-vectors")
     graph = materialise(_first_graph(nodes, degree, longest), "graph")
     for _ in range(MOST_PASSES):
         worst = graph.groupBy(F.col("node").alias("near")).agg(F.min("nearness").alias("worst"))
@@ -149,13 +163,29 @@ def _measured(pairs: DataFrame, nodes: DataFrame, blocks: int, keep: int) -> Dat
     return asked.groupBy("block").cogroup(held.groupBy("block")).applyInPandas(measure, "query long, near long, nearness float")
 
 
+def _entered(queries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(query, near, nearness) of each query with itself and with ``ENTRIES`` nodes, from
+    which all walks begin.  Those few vectors travel to the queries."""
+    entries = nodes.orderBy(F.xxhash64("node")).limit(ENTRIES).select("node", "vector").collect()
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                ids, held = np.array([e.node for e in entries]), np.stack([np.frombuffer(e.vector, "<f4") for e in entries])
+                query, x = frame["node"].to_numpy(), np.stack([np.frombuffer(v, "<f4") for v in frame["vector"]])
+                yield pd.DataFrame({"query": query, "near": query, "nearness": np.einsum("ij,ij->i", x, x)})
+                pairs = pd.DataFrame({"query": np.repeat(query, len(ids)), "near": np.tile(ids, len(query)), "nearness": (x @ held.T).ravel()})
+                yield pairs[pairs["query"] != pairs["near"]]
+
+    asking = nodes.join(queries.select(F.col("query").alias("node")), "node", "left_semi").select("node", "vector")
+    return asking.mapInPandas(measure, "query long, near long, nearness float")
+
+
 def search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, beam: int) -> DataFrame:
     """(query, near, nearness): for each node in ``queries`` (query) up to ``beam`` near nodes."""
     blocks = max(1, round(nodes.count() / BLOCK))
     links = materialise(_both_ways(graph, DEGREE).select(F.col("node").alias("near"), F.col("near").alias("next")), "links")
-    entries = [r["node"] for r in nodes.select("node").orderBy(F.xxhash64("node")).limit(ENTRIES).collect()]
-    start = queries.select("query", F.col("query").alias("near")).union(queries.select("query", F.explode(F.array(*map(F.lit, entries)).cast("array<long>"))))
-    held = materialise(_measured(start.distinct(), nodes, blocks, beam).withColumn("visited", F.lit(False)), "beam")
+    held = materialise(_entered(queries, nodes).withColumn("visited", F.lit(False)), "beam")
     while held.where("NOT visited").limit(1).count():
         new = held.where("NOT visited").join(links, "near").select("query", F.col("next").alias("near")).distinct()
         new = new.join(held.select("query", "near"), ["query", "near"], "left_anti")
@@ -184,15 +214,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, beam:
     least = good.groupBy("class").agg(F.min("vec_id").alias("node"))
     members = materialise(good.join(least, "class").select("vec_id", "node", "v"), "vectors")
     exact = members.where("vec_id = node").select("node", "v")
-    longest = exact.agg(F.max(_product("v", "v"))).first()[0] or 0.0
+    # The walk compares in single precision, so all vectors are first divided by the greatest length.
+    peak = F.array_max(F.transform("v", F.abs))
+    shrunk = exact.select(peak.alias("peak"), F.transform("v", lambda x: x / peak).alias("v"))
+    longest = shrunk.agg(F.max(F.col("peak") * F.sqrt(_product("v", "v")))).first()[0]
 
     @F.pandas_udf("binary")
     def packed(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda v: v.astype("<f4").tobytes())
+        return rows.map(lambda v: (v / longest).astype("<f4").tobytes())
 
     nodes = materialise(exact.select("node", packed("v").alias("vector")), "nodes")
     asking = members.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"), F.col("v").alias("query_v"))
-    found = search(asking.select("query").distinct(), neighbour_graph(nodes, longest), nodes, max(beam, 2 * k))
+    found = search(asking.select("query").distinct(), neighbour_graph(nodes, 1.0), nodes, max(beam, 2 * k))
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     first = members.select("vec_id", "node").withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
     close = _nearest(found, "query", k + 12).select("query", F.col("near").alias("node"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from keyrank.llm import neighbours
@@ -69,6 +70,20 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize("length", [1e-7, 1e6])
+def test_neighbours_of_very_short_and_very_long_vectors(spark, monkeypatch, length):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    x = np.random.default_rng(5).normal(size=(1000, 12)) * length
+    vectors = spark.createDataFrame([(i, v.tolist(), "clash", 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, node string, rank int")
+    found: dict = {}
+    for r in nearest_neighbours(vectors, F.col("vec_id") % 20 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = x[::20] @ x.T
+    scores[np.arange(50), np.arange(0, 1000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(found[20 * i] & set(b.tolist())) for i, b in enumerate(best)) >= 0.9 * best.size
+
+
 def test_one_very_long_vector_does_not_end_the_graph_early(spark, monkeypatch):
     # Small blocks leave as much to the passes over the graph as a large table does.
     monkeypatch.setattr(neighbours, "BLOCK", 50)
