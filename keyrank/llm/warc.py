@@ -14,6 +14,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -37,13 +38,15 @@ def payload_digest(payload: bytes) -> str:
 
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """A response record, or a revisit of page ``refers_to`` with the HTTP header only."""
+    """A response record, or a revisit of page ``refers_to`` with the HTTP header only.
+    It is dated now, as pages carry no time of capture."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+        f"WARC-Record-ID: <{uuid.uuid4().urn if page_id is None else f'urn:page:{page_id}'}>",
+        f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
         f"WARC-Target-URI: {' '.join((url or '').split())}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         "Content-Type: application/http; msgtype=response",
@@ -121,7 +124,7 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 0, id: str
 
     Among rows with equal payloads of at least ``least_shared`` bytes those with the
     largest id are responses, the others revisit it.  NULL payloads count as empty.  Rows
-    without an id are responses.  A repeated task writes new bundles; only those in
+    without an id are responses.  Other columns are not read.  A repeated task writes new bundles; only those in
     the index count.
     """
     base = pages.select(F.col(id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"), F.coalesce(F.col(html).cast("string"), F.lit("")).alias("html"))
@@ -160,7 +163,7 @@ def read_archives(index: DataFrame) -> DataFrame:
             for path, frame in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 rows = []
                 for header, http, body in parse_records(BundleReader(path).frame(frame)):
-                    number = lambda name: int(header[name][10:-1]) if header.get(name, "")[10:-1] else None
+                    number = lambda name: int(header[name][10:-1]) if header.get(name, "").startswith("<urn:page:") else None
                     revisit = header["WARC-Type"] == "revisit"
                     size = int(http["Content-Length"]) if revisit else len(body)
                     digest = header["WARC-Payload-Digest"][5:] if revisit else payload_digest(body)

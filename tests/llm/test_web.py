@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -33,7 +34,7 @@ def test_longest_rule_decides_and_the_model_judges_the_rest(spark):
 
 def test_archives_round_trip(spark):
     texts = ["<p>one</p>", None, "", "<p>one</p>", "ünï\r\n\r\ncode" * 200_000, "<p>one</p>", "last"]
-    pages = spark.createDataFrame([(i, f"http://x/{i}\r\n", t) for i, t in enumerate(texts)] + [(None, None, "last")], "page_id long, url string, html string")
+    pages = spark.createDataFrame([(i, f"http://x/{i}\r\n", t) for i, t in enumerate(texts)] + [(None, None, "last")], "page_id long, url string, html string").withColumn("digest", F.lit("clash"))
     index = write_archives(pages.coalesce(1), archive_folder(pages))
     got = {r.page_id: tuple(r)[1:] for r in read_archives(index).where("page_id IS NOT NULL").collect()}
     for i, text in enumerate(texts):
@@ -41,8 +42,10 @@ def test_archives_round_trip(spark):
         assert got[i] == (len(data), payload_digest(data), "response" if i == last else "revisit", None if i == last else last)
     for r in index.where("page_id IN (4, 6)").collect():
         record = BundleReader(r.bundle).frame(r.frame)[r.offset : r.offset + r.length]
-        ((_, _, body),) = parse_records(record)
+        ((header, _, body),) = parse_records(record)
         assert body.decode() == texts[r.page_id]
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", header["WARC-Date"])
+    assert read_archives(index).where("page_id IS NULL").count() == 1
     assert read_archives(write_archives(pages.limit(0), archive_folder(pages))).count() == 0
 
 
