@@ -4,7 +4,8 @@ Documents arrive in batches, in the order of their ids.  A batch gets an index o
 suffixes, sorted by how they open, and is scanned together with the indexes (levels) of
 earlier batches: passages found in an earlier level, or earlier in the batch, are
 repeats.  Two levels of about the same size merge into one, so after n batches there are
-about log n levels, and a suffix is rewritten as often.
+about log n levels, and a suffix is rewritten as often.  Suffixes with equal bytes
+around them are one entry, so copies of a passage do not pile up.
 
 Not every suffix is kept.  Each window of ``LENGTH`` bytes picks the suffix in it whose
 first ``OPENING`` bytes have the smallest hash.  Equal windows pick the same one, so
@@ -167,7 +168,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def repeated_ranges(texts: DataFrame, batches: int = 2) -> DataFrame:
+def repeated_ranges(texts: DataFrame, batches: int = 4) -> DataFrame:
     """(doc_id, first, beyond): byte ranges of ``texts`` (doc_id, body) that consist of
     windows occurring earlier.  Ranges of a document may overlap."""
     spark = texts.sparkSession
@@ -182,20 +183,17 @@ def repeated_ranges(texts: DataFrame, batches: int = 2) -> DataFrame:
             batch = batch.where(F.col("doc_id") > low)
         if high is not None:
             batch = batch.where(F.col("doc_id") <= high)
-        new = _suffixes(batch, bits).withColumn("new", F.lit(True))
-        if high is not None:
-            new = materialise(new, "suffixes")
-        together = new
+        new = materialise(_suffixes(batch, bits), "suffixes")
+        firsts = materialise(_oldest(new), "level")
+        together = firsts.withColumn("new", F.lit(True))
         for _, level in levels:
             together = together.union(level.withColumn("new", F.lit(False)))
         # Earlier batches hold smaller ids, so the order of ids is that of age.
         ranges = together.repartition("opening").sortWithinPartitions("opening", "doc_id", "place").mapInArrow(_scan, "doc_id long, first long, beyond long")
-        ranges = materialise(ranges, "repeats")
+        ranges = materialise(ranges.union(_later(new, firsts)), "repeats")
         found = ranges if found is None else found.union(ranges)
-        if high is None:
-            break
-        levels.append((1, _oldest(new.drop("new"))))
-        while len(levels) > 1 and levels[-1][0] == levels[-2][0]:
+        levels.append((1, firsts))
+        while high is not None and len(levels) > 1 and levels[-1][0] == levels[-2][0]:
             (size, a), (_, b) = levels.pop(), levels.pop()
             levels.append((size * 2, materialise(_oldest(a.union(b)), "level")))
     return found
@@ -206,14 +204,21 @@ def _oldest(suffixes: DataFrame) -> DataFrame:
     return suffixes.groupBy("opening", "context", "ahead").agg(F.min(F.struct("doc_id", "place")).alias("o")).select("opening", "o.doc_id", "o.place", "ahead", "context")
 
 
-def drop_repeats(docs: DataFrame, batches: int = 2, id: str = "doc_id", text: str = "text") -> DataFrame:
+def _later(suffixes: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The byte ranges of all other suffixes: their whole contexts are repeats."""
+    begin = F.col("place") - F.col("ahead")
+    ranges = suffixes.select("doc_id", "place", begin.alias("first"), (begin + F.octet_length("context")).alias("beyond"))
+    return ranges.join(firsts.select("doc_id", "place"), ["doc_id", "place"], "left_anti").select("doc_id", "first", "beyond")
+
+
+def drop_repeats(docs: DataFrame, batches: int = 4, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans, kept (the bytes left).
 
     A byte goes if a string of ``LENGTH`` bytes over it also starts earlier: in a document
     with a smaller id, or before in the same one.  Strings never cross documents.  NULL
-    texts are empty.  Rows without an id lose nothing and count for no other row.  Rows
-    sharing an id should not occur; each then loses what is repeated in either.  Other
-    columns are not read.
+    texts are empty.  Rows without an id lose nothing and count for no other row.  Equal
+    rows count once.  Different texts sharing an id should not occur; each then loses what
+    is repeated in either.  Other columns are not read.
     """
     base = docs.select(F.col(id).cast("long").alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("body"))
     known = base.where("doc_id IS NOT NULL").where(F.octet_length("body") >= LENGTH)
