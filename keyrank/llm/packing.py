@@ -6,51 +6,50 @@ corpus is.  For the longest open length the plan looks for one, two or three oth
 lengths whose sum is exactly the gap, and uses such a combination as often as the
 counts allow.  What has no exact complement goes to the tightest gap that holds it.
 Every piece then finds its place from its running number among pieces of its
-length, counted in parallel.
+length, which the tasks that tokenize count on the way, so token ids stay where they are.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from keyrank.llm.tables import materialise, small_batches
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary, task int, own long"
 
 
 class ByteLevelEncoder:
     """Token ids of a byte-level BPE tokenizer file, as little-endian 32-bit integers.
 
-    The ids are those of ``tokenizers``.  Texts are first cut at the file's added tokens,
-    such as an end-of-text mark, which have ids of their own.  A space before a visible character always
-    starts a new word for such a tokenizer, so texts are cut there and the ids of
-    each distinct unit are worked out once and remembered.
+    The ids are those of ``tokenizers``, for files that number their tokens in the order of
+    the merges, as trained ones do.  ``tiktoken`` works them out, in about a quarter of its
+    time.  Texts are first cut at the file's added tokens, such as an end-of-text mark,
+    which have ids of their own.
     """
 
-    _WORDS = regex.compile(r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-    _UNIT = re.compile(r" (?=\S)")
-    _WIDE_GAP = re.compile(r" \s")
-    _REMEMBERED = 400_000
+    _WORDS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        self.model = tokenizer.model
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
         added = sorted(tokenizer.get_added_tokens_decoder().items(), key=lambda item: -len(item[1].content))
         self.added = {token.content: id.to_bytes(4, "little") for id, token in added}
         self.marks = regex.compile("|".join(map(self._mark, [token for _, token in added]))) if added else None
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
-        self.letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.known: dict[str, bytes] = {}
+        letters = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        tokens = tokenizer.get_vocab(with_added_tokens=False).items()
+        ranks = {bytes(map(letters.__getitem__, token)): id for token, id in tokens if letters.keys() >= set(token)}
+        self.bpe = tiktoken.Encoding("file", pat_str=self._WORDS, mergeable_ranks=ranks, special_tokens={})
 
     @staticmethod
     def _mark(token: AddedToken) -> str:
@@ -60,25 +59,6 @@ class ByteLevelEncoder:
             content = rf"(?<!\w){content}(?!\w)"
         return (r"\s*" if token.lstrip else "") + f"({content})" + (r"\s*" if token.rstrip else "")
 
-    def _word(self, word: str) -> bytes:
-        tokens = self.model.tokenize("".join(map(self.letters.__getitem__, word.encode())))
-        return b"".join([token.id.to_bytes(4, "little") for token in tokens])
-
-    def _unit(self, unit: str) -> bytes:
-        """The ids of a unit.  Its word is remembered without what follows, so that the
-        same word before a comma or a line end is known already."""
-        out = []
-        for word in self._WORDS.findall(unit):
-            bare = word[1:]
-            if word[0] == " " and bare.isalpha():
-                ids = self.known.get(bare)
-                if ids is None:
-                    ids = self.known[bare] = self._word(word)
-            else:
-                ids = self._word(word)
-            out.append(ids)
-        return b"".join(out)
-
     def encode(self, text: str) -> bytes:
         out, start = [], 0
         for mark in self.marks.finditer(text) if self.marks else ():
@@ -87,18 +67,13 @@ class ByteLevelEncoder:
         return b"".join([*out, self._plain(text[start:])]) if out else self._plain(text)
 
     def _plain(self, text: str) -> bytes:
-        """The ids of a text without added tokens."""
-        first, *rest = self._UNIT.split(text) if self._WIDE_GAP.search(text) else text.split(" ")
-        known = self.known
-        if len(known) > self._REMEMBERED:
-            known.clear()
-        out = [self._unit(first)]
-        for unit in rest:
-            ids = known.get(unit)
-            if ids is None:
-                ids = known[unit] = self._unit(" " + unit)
-            out.append(ids)
-        return b"".join(out)
+        """The ids of a text without added tokens.  ``tiktoken`` refuses runs of about a
+        million spaces, which the tokenizer itself takes."""
+        try:
+            ids = self.bpe.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return ids.astype("<u4", copy=False).tobytes()
 
 
 _encoders: dict[str, ByteLevelEncoder] = {}
@@ -113,18 +88,23 @@ def _encoder(path: str) -> ByteLevelEncoder:
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The token ids of every document, closed by ``end_id``, in pieces of at most
     ``capacity``.  A longer document is cut so that all its pieces but the first are
-    full.  A NULL text counts as empty."""
+    full.  ``own`` numbers the pieces of one length within their ``task``, from 0.  A NULL
+    text counts as empty."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())])
+        task, seen = TaskContext.get().partitionId(), defaultdict(int)
+        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+        schema = pa.schema(zip(("doc_id", "piece", "start", "length", "token_ids", "task", "own"), types))
         for batch in small_batches(batches):
             rows, held = [], 0
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = encoder.encode(body.as_py() or "") + end
                 n, start = len(ids) // 4, 0
                 for k, stop in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):
-                    rows.append((doc, k, start, stop - start, ids[4 * start : 4 * stop]))
+                    length = stop - start
+                    rows.append((doc, k, start, length, ids[4 * start : 4 * stop], task, seen[length]))
+                    seen[length] += 1
                     start = stop
                 held += len(ids)
                 if held > 1 << 22:
@@ -211,11 +191,14 @@ def _plan(counts: dict[int, int], capacity: int, most_parts: int) -> list[tuple[
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces`` (doc_id, piece, start, length and any others) with ``sequence_id`` and
-    ``offset``: sequences of at most ``capacity`` tokens, filled from 0 without gaps.
+    """The written ``pieces`` with ``sequence_id`` and ``offset`` in place of ``task`` and
+    ``own``: sequences of at most ``capacity`` tokens, filled from 0 without gaps.
     Equal rows each get a place of their own; an empty table stays empty."""
     spark = pieces.sparkSession
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    each = Window.partitionBy("length").orderBy("task")
+    sizes = pieces.groupBy("length", "task").count().withColumn("before", F.sum("count").over(each) - F.col("count"))
+    sizes = materialise(sizes, "piece-counts")  # its true size decides how it is joined
+    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     slots, seen, sequence = [], defaultdict(int), 0
     for parts, times in plan_sequences(counts, capacity):
         offset = 0
@@ -226,23 +209,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         sequence += times
     places = spark.createDataFrame(slots, "length long, first long, beyond long, shift long, offset long")
 
-    share = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(share)))
-    before = (
-        shared.groupBy("length", "share")
-        .count()
-        .withColumn("before", F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count"))
-        .drop("count")
-    )
-    own = F.row_number().over(Window.partitionBy("length", "share").orderBy("doc_id", "piece", "start", F.crc32("token_ids")))
     return (
-        shared.withColumn("own", own)
-        .join(before, ["length", "share"])
-        .withColumn("number", F.col("before") + F.col("own") - 1)
+        pieces.join(sizes.drop("count"), ["length", "task"])
+        .withColumn("number", F.col("before") + F.col("own"))
         .join(F.broadcast(places), "length")
         .where("number >= first AND number < beyond")
         .withColumn("sequence_id", F.col("number") + F.col("shift"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .select(*[c for c in pieces.columns if c not in ("task", "own")], "sequence_id", "offset")
     )
 
 

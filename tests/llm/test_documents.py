@@ -94,7 +94,7 @@ def test_token_ids_are_those_of_the_tokenizer():
     theirs, ours = Tokenizer.from_file(TOKENIZER), ByteLevelEncoder(TOKENIZER)
     end = "<|endoftext|>"
     marked = (end, f"{end} a", f"a  {end}  b", f"x{end}{end}y \n{end}", f"<|endoftext| {end[:-1]}")
-    for text in ("", " ", "a  b", "a   b\n\n  c ", "a\n \nb", "it's 12 o'clock!!", "größer 漢字 x　y", "z" * 3000, *marked):
+    for text in ("", " ", "a  b", "a   b\n\n  c ", "a\n \nb", "it's 12 o'clock!!", "größer 漢字 x　y", "z" * 3000, " " * 1_200_000 + "a", *marked):
         assert ours.encode(text) == np.array(theirs.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
