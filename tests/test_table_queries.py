@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from keyrank.plans import items, jobs, lines, points, timelines
+from keyrank.plans import history, items, jobs, lines, points, spellings, timelines
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
-MODULES = (points, items, lines, jobs, timelines)
+MODULES = (points, items, lines, jobs, timelines, history, spellings)
 
 
 def _cases():
