@@ -32,15 +32,20 @@ def _root_path(path: str) -> str:
     return os.path.abspath(path).rstrip("/")
 
 
+def relative_name(path: str) -> Column:
+    """The name, relative to ``path``, of the file that a row was read from."""
+    root = _root_path(path) + "/"
+    # The metadata path is percent-encoded; keep literal '+' out of form decoding.
+    file_col = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return file_col.substr(F.locate(root, file_col) + F.lit(len(root)), F.lit(1 << 30))
+
+
 def locate_lines(text: DataFrame, path: str) -> DataFrame:
     """The lines that ``text`` reads from the files below ``path``, with ``file_name``
     relative to it and the offset ``_block`` of the split each was read in.  Works on
     batch and streaming readers."""
-    root = _root_path(path) + "/"
-    # The metadata path is percent-encoded; keep literal '+' out of form decoding.
-    file_col = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return text.select(
-        file_col.substr(F.locate(root, file_col) + F.lit(len(root)), F.lit(1 << 30)).alias("file_name"),
+        relative_name(path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
     )

@@ -17,6 +17,8 @@ only committed files are seen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,11 +38,11 @@ _FORMATS = {
 }
 
 
-def classify_for_load(lines: DataFrame, kind: str) -> DataFrame:
-    """Classified lines as stored by the load: typed fields for valid lines,
-    text and reason for quarantined ones, and ``status``."""
+def classify_for_load(lines: DataFrame, kind: str, place: Sequence[str] = ("line_id", "file_name")) -> DataFrame:
+    """Classified lines as stored by the load: the columns ``place``, typed fields for
+    valid lines, text and reason for quarantined ones, and ``status``."""
     classify, typed = _FORMATS[kind]
-    return _with_status(classify(lines), ["line_id", "file_name"], typed)
+    return _with_status(classify(lines), list(place), typed)
 
 
 def _with_status(classified: DataFrame, place: list[str], typed: list[str]) -> DataFrame:
