@@ -23,7 +23,7 @@ import sys
 
 from keyrank.plans.jobs import TEXT_JOBS, run_text_job
 
-PLAN_MODULES = ("points", "items", "lines", "jobs", "text", "timelines", "day_summaries")
+PLAN_MODULES = ("points", "items", "lines", "jobs", "text", "timelines", "day_summaries", "history", "spellings")
 
 
 def _plans() -> dict[str, object]:
