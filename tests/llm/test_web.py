@@ -102,3 +102,20 @@ def test_one_very_long_vector_does_not_end_the_graph_early(spark, monkeypatch):
     np.fill_diagonal(near, -np.inf)
     best = np.argsort(-near, axis=1)[:, : neighbours.DEGREE]
     assert sum(len(found[i] & set(b.tolist())) for i, b in enumerate(best)) >= 0.9 * best.size
+
+
+def test_neighbours_are_found_in_every_part_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", 400)
+    x = np.random.default_rng(6).normal(size=(2000, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asked = vectors.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query"))
+    nodes = spark.createDataFrame([(i, v.astype("<f4").tobytes()) for i, v in enumerate(x)], "node long, vector binary")
+    graph = neighbours.neighbour_graph(nodes, float((x * x).sum(1).max()))
+    assert graph.count() <= 2000 * neighbours.DEGREE
+    # A query costs one row however many nodes it meets; the parts' results are joined to the nearest of all.
+    found: dict = {}
+    for r in neighbours.search(asked, graph, nodes, beam=40, keep=20).collect():
+        found.setdefault(r.query, set()).add(r.near)
+    best = np.argsort(-(x[::20] @ x.T), axis=1)[:, :20]
+    assert {len(f) for f in found.values()} == {20}
+    assert sum(len(found[20 * i] & set(b.tolist())) for i, b in enumerate(best)) >= 0.9 * best.size
