@@ -3,8 +3,7 @@
 :func:`read_lines` keeps each line's file and 1-based position.  Spark reads a
 large file as several splits in parallel; the position is rebuilt from the
 split's start offset and the order of lines inside the split, with the
-per-split offsets cumulated in a small table (see
-:mod:`keyrank.operators.ordering`), so no file is funnelled through one task.
+per-split offsets cumulated in a small table, so no file is funnelled through one task.
 
 :func:`write_lines` writes rows in a requested order: a global sort
 range-partitions the rows, and Spark names the part files in partition order,
@@ -17,11 +16,9 @@ import os
 from urllib.parse import urlparse
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyrank.operators.ordering import ordered_positions
-
 
 def _root_path(path: str) -> str:
     """The folder's path without scheme and authority, as it appears inside
@@ -51,11 +48,22 @@ def locate_lines(text: DataFrame, path: str) -> DataFrame:
     )
 
 
+def _numbered(located: DataFrame, groups: list[str], pieces: list[str], pos: str) -> DataFrame:
+    """Number located lines within ``groups``, ordered by ``pieces`` and then as read.
+
+    One task reads a split from its first line to its last, so running ids have no gaps
+    there.  A line's number is its id, shifted by where the split's ids begin and by the
+    lines of earlier splits; only the small table of splits is grouped and sorted."""
+    rows, split = located.withColumn("_ord", F.monotonically_increasing_id()), [*groups, *pieces]
+    sizes = rows.groupBy(*split).agg(F.min("_ord").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy(*pieces).rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1
+    return rows.join(F.broadcast(sizes.select(*split, shift.alias("_shift"))), split).withColumn(pos, F.col("_ord") + F.col("_shift"))
+
+
 def number_lines(located: DataFrame) -> DataFrame:
     """``file_name``, ``line_no`` (1-based within the file) and ``line`` of located lines."""
-    rows = located.withColumn("_ord", F.monotonically_increasing_id())
-    numbered = ordered_positions(rows, groups=["file_name"], pieces=["_block"], order=["_ord"], pos="line_no")
-    return numbered.select("file_name", "line_no", "line")
+    return _numbered(located, ["file_name"], ["_block"], "line_no").select("file_name", "line_no", "line")
 
 
 def read_lines(spark: SparkSession, path: str, numbering: str = "file") -> DataFrame:
@@ -72,9 +80,7 @@ def read_lines(spark: SparkSession, path: str, numbering: str = "file") -> DataF
     if numbering == "file":
         return number_lines(located)
     if numbering == "folder":
-        rows = located.withColumn("_ord", F.monotonically_increasing_id())
-        numbered = ordered_positions(rows, groups=[], pieces=["file_name", "_block"], order=["_ord"], pos="pos")
-        return numbered.select("file_name", "pos", "line")
+        return _numbered(located, [], ["file_name", "_block"], "pos").select("file_name", "pos", "line")
     raise ValueError(f"numbering must be 'file' or 'folder', not {numbering!r}")
 
 
