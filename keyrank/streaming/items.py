@@ -49,7 +49,7 @@ def start_top_n(
             kept.unpersist()
 
     writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
-    return start(writer, trigger)
+    return start(spark, writer, trigger)
 
 
 def current_ranking(spark: SparkSession, store_dir: str, by: Sequence[str] = ()) -> DataFrame:
@@ -98,11 +98,12 @@ def start_weight_file_ranking(
     n: int = 10,
     trigger: dict | None = None,
     max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the top ``n`` distinct weights of landed ``id,weight`` lines (the
     id of each weight's largest line id wins); malformed lines go to the
     quarantine with their reason."""
-    lines = read_landed(spark, landing_dir, LINE_SCHEMA, max_files_per_batch)
+    lines = read_landed(spark, landing_dir, LINE_SCHEMA, max_files_per_batch, max_bytes_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         classified = classify_weight_lines(batch).persist()
@@ -115,7 +116,7 @@ def start_weight_file_ranking(
             classified.unpersist()
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
-    return start(writer, trigger)
+    return start(spark, writer, trigger)
 
 
 def start_windowed_top_n(
@@ -147,7 +148,7 @@ def start_windowed_top_n(
         ).write.mode("append").parquet(out_dir)
 
     writer = per_weight.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint_dir)
-    return start(writer, trigger)
+    return start(spark, writer, trigger)
 
 
 def windowed_rankings(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyrank.sources import lines as parsing
 from keyrank.sources.text import number_lines
 from keyrank.streaming.ranking_store import merge_into_ranking
-from keyrank.streaming.sources import LINE_SCHEMA, append_once, read_landed, read_landed_text, start
+from keyrank.streaming.sources import LINE_SCHEMA, append_once, batch_rows, read_landed, read_landed_text, start
 
 VALID = "valid"
 QUARANTINED = "quarantined"
@@ -64,10 +64,11 @@ def start_line_load(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start loading ``kind`` lines (``series``, ``weight`` or ``triple``) from
     ``landing_dir`` into ``table_dir``."""
-    lines = read_landed(spark, landing_dir, LINE_SCHEMA, max_files_per_batch)
+    lines = read_landed(spark, landing_dir, LINE_SCHEMA, max_files_per_batch, max_bytes_per_batch)
     writer = (
         classify_for_load(lines, kind)
         .writeStream.format("parquet")
@@ -75,14 +76,20 @@ def start_line_load(
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)
     )
-    return start(writer, trigger)
+    return start(spark, writer, trigger)
 
 
 def load_lines(
-    spark: SparkSession, kind: str, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    kind: str,
+    landing_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int | None = None,
 ) -> None:
     """Load every file landed so far that earlier runs have not loaded, then return."""
-    query = start_line_load(spark, kind, landing_dir, table_dir, checkpoint_dir, {"availableNow": True}, max_files_per_batch)
+    query = start_line_load(spark, kind, landing_dir, table_dir, checkpoint_dir, {"availableNow": True}, max_files_per_batch, max_bytes_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -97,6 +104,7 @@ def start_text_load(
     ranking_dir: str | None = None,
     trigger: dict | None = None,
     max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start loading the text files landing below ``landing_dir``, each once.
 
@@ -111,12 +119,13 @@ def start_text_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = _with_status(classify(number_lines(batch)), ["file_name", "line_no"], typed)
         append_once(spark, rows, table_dir, batch_id, ["file_name", "line_no"], by=["status"])
-        if ranking_dir:
-            good = loaded(spark, table_dir).where(F.col("batch_id") == batch_id).select("weight", "id", place.alias("place"))
+        written = batch_rows(spark, table_dir, batch_id) if ranking_dir else None
+        if written is not None:
+            good = written.where(F.col("status") == VALID).select("weight", "id", place.alias("place"))
             merge_into_ranking(spark, ranking_dir, batch_id, good, "weight", "id", "place")
 
-    lines = read_landed_text(spark, landing_dir, max_files_per_batch)
-    return start(lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir), trigger)
+    lines = read_landed_text(spark, landing_dir, max_files_per_batch, max_bytes_per_batch)
+    return start(spark, lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir), trigger)
 
 
 def file_ledger(spark: SparkSession, table_dir: str, total: str) -> DataFrame:

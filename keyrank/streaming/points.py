@@ -68,7 +68,7 @@ def start_point_dedup(
         def merge(batch: DataFrame, batch_id: int) -> None:
             merge_points(spark, batch, table_dir)
 
-        return start(points.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), trigger)
+        return start(spark, points.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir), trigger)
     if method != "state":
         raise ValueError(f"method must be 'state' or 'merge', not {method!r}")
     writer = (
@@ -78,7 +78,7 @@ def start_point_dedup(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    return start(writer, trigger)
+    return start(spark, writer, trigger)
 
 
 def clean_points(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -244,4 +244,4 @@ def start_time_buckets(
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )
-    return start(writer, trigger)
+    return start(spark, writer, trigger)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from keyrank.sources.text import locate_lines
 
@@ -28,39 +28,54 @@ POINT_SCHEMA = "point_id BIGINT, series_key STRING, t INT, v INT, arrived_at TIM
 ITEM_SCHEMA = "rec_id BIGINT, item_id STRING, weight INT, category STRING, shard INT, recorded_at TIMESTAMP"
 
 
-def read_landed(spark: SparkSession, landing_dir: str, schema: str, max_files_per_batch: int | None = None) -> DataFrame:
+def _batches_of(reader: DataStreamReader, files: int | None, size: int | None) -> DataStreamReader:
+    """Limit micro-batches to a number of files or to a size in bytes.  A size keeps the
+    number of micro-batches in step with the data when files are many and small."""
+    if files:
+        reader = reader.option("maxFilesPerTrigger", files)
+    return reader.option("maxBytesPerTrigger", size) if size else reader
+
+
+def read_landed(
+    spark: SparkSession, landing_dir: str, schema: str, max_files_per_batch: int | None = None, max_bytes_per_batch: int | None = None
+) -> DataFrame:
     """A streaming DataFrame over the Parquet files landing in ``landing_dir``,
-    with exactly the columns of ``schema``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    with exactly the columns of ``schema``.  Give one of the two limits at most."""
+    reader = _batches_of(spark.readStream.schema(schema), max_files_per_batch, max_bytes_per_batch)
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     return reader.parquet(landing_dir).select(*columns)
 
 
-def read_landed_text(spark: SparkSession, landing_dir: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_landed_text(
+    spark: SparkSession, landing_dir: str, max_files_per_batch: int | None = None, max_bytes_per_batch: int | None = None
+) -> DataFrame:
     """A streaming DataFrame over the lines of the text files landing below
     ``landing_dir``; number them per micro-batch with
-    :func:`keyrank.sources.text.number_lines`."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    :func:`keyrank.sources.text.number_lines`.  See :func:`read_landed` for the limits."""
+    reader = _batches_of(spark.readStream.option("recursiveFileLookup", "true"), max_files_per_batch, max_bytes_per_batch)
     return locate_lines(reader.text(landing_dir), landing_dir)
 
 
+def batch_rows(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
+    """What :func:`append_once` wrote for one micro-batch, or None.  Only its own folder is
+    listed, so a batch costs the same however many came before."""
+    try:
+        return spark.read.option("basePath", table_dir).parquet(f"{table_dir}/batch_id={batch_id}")
+    except AnalysisException:
+        return None
+
+
 def append_once(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int, keys: Sequence[str], by: Sequence[str] = ()) -> None:
     """Append the rows of a micro-batch that ``table_dir`` does not hold yet, told apart
     by ``keys``.  A batch that runs again after a stop finds its own rows there and adds
     the rest.  The table is partitioned by ``batch_id`` and then ``by``."""
-    try:
-        held = spark.read.parquet(table_dir).where(F.col("batch_id") == batch_id)
+    held = batch_rows(spark, table_dir, batch_id)
+    if held is not None:
         rows = rows.join(held.select(*keys), list(keys), "left_anti").select(*rows.columns)
-    except AnalysisException:
-        pass  # nothing was written before
     rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id", *by).parquet(table_dir)
 
 
-def start(writer, trigger: dict | None):
+def start(spark: SparkSession, writer: DataStreamWriter, trigger: dict | None) -> StreamingQuery:
     """Start a stream writer with ``trigger`` (for example
     ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``)."""
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -74,4 +89,4 @@ def log_changes(groups: DataFrame, log_dir: str, checkpoint_dir: str, trigger: d
     def log(changed: DataFrame, batch_id: int) -> None:
         changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_dir)
 
-    return start(groups.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", checkpoint_dir), trigger)
+    return start(groups.sparkSession, groups.writeStream.outputMode("update").foreachBatch(log).option("checkpointLocation", checkpoint_dir), trigger)
