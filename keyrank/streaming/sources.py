@@ -75,10 +75,28 @@ def append_once(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id:
     rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id", *by).parquet(table_dir)
 
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+"""State on disk with bounded memory.  Spark's default store holds every key in the heap of
+its task, which grows with the stream."""
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, trigger: dict | None) -> StreamingQuery:
     """Start a stream writer with ``trigger`` (for example
-    ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``)."""
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    ``{"availableNow": True}`` or ``{"processingTime": "1 minute"}``).  Its state is kept by
+    ``STATE_STORE``, unless the session names a store or the checkpoint began with another."""
+    chosen = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    ours = {} if chosen else {name: value for name, value in STATE_STORE.items() if spark.conf.get(name, None) is None}
+    for name, value in ours.items():
+        spark.conf.set(name, value)
+    try:
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        for name in ours:
+            spark.conf.unset(name)
 
 
 def log_changes(groups: DataFrame, log_dir: str, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:

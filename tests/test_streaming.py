@@ -250,3 +250,16 @@ def test_ranking_of_current_weights_takes_corrections(spark, run_dir):
         _land(spark.createDataFrame(records, ITEM_SCHEMA), landing, part)
         item_streams.start_current_weights(spark, landing, log, ckpt).awaitTermination()
         assert [tuple(r) for r in item_streams.current_weight_ranking(spark, log, n=2).orderBy("rnk").collect()] == want
+
+
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, scratch):
+    landing, ckpt = os.path.join(scratch, "state-landing"), os.path.join(scratch, "state-checkpoint")
+    spark.range(50).selectExpr(
+        "id AS point_id", "'k' AS series_key", "cast(id AS int) AS t", "1 AS v", "timestamp'2026-01-01' AS arrived_at"
+    ).write.parquet(landing)
+    log = os.path.join(scratch, "state-sizes")
+    point_streams.start_group_sizes(spark, landing, log, ckpt).awaitTermination()
+    assert [tuple(r) for r in point_streams.group_sizes(spark, log).collect()] == [("k", 50)]
+    with open(os.path.join(ckpt, "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
