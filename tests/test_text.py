@@ -48,3 +48,19 @@ def test_write_lines_orders_files_by_name(spark, scratch):
     assert text == "".join(f"{k:05d}\n" for k in range(5000))
     back = read_lines(spark, folder, numbering="folder").orderBy("pos").collect()
     assert [(r.pos, r.line) for r in back] == [(k + 1, f"{k:05d}") for k in range(5000)]
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    for name, n in (("a.txt", 3000), ("b.txt", 1), ("c.txt", 500)):
+        (tmp_path / name).write_text("".join(f"{name} {i}\n" for i in range(1, n + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        by_file = read_lines(spark, str(tmp_path))
+        assert by_file.rdd.getNumPartitions() > 3
+        assert by_file.count() == 3501
+        assert by_file.where("line != concat(file_name, ' ', line_no)").count() == 0
+        whole = read_lines(spark, str(tmp_path), numbering="folder").orderBy("pos").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.pos for r in whole] == list(range(1, 3502))
+    assert [whole[i].line for i in (0, 2999, 3000, 3001, 3500)] == ["a.txt 1", "a.txt 3000", "b.txt 1", "c.txt 1", "c.txt 500"]
