@@ -106,9 +106,12 @@ def start_weight_file_ranking(
     lines = read_landed(spark, landing_dir, LINE_SCHEMA, max_files_per_batch, max_bytes_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_weight_lines(batch).persist()
+        malformed = F.col("reason").isNotNull()
+        # The text is kept of malformed lines only: the ranking has no use for it.
+        text = [F.when(malformed, F.col(c)).alias(c) for c in ("file_name", "line")]
+        classified = classify_weight_lines(batch).select("line_id", "id", "weight", "reason", *text).persist()
         try:
-            bad = classified.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")
+            bad = classified.where(malformed).select("line_id", "file_name", "line", "reason")
             append_once(spark, bad, quarantine_dir, batch_id, ["line_id", "file_name"])
             good = classified.where(F.col("reason").isNull()).select("weight", "id", "line_id")
             merge_into_ranking(spark, store_dir, batch_id, good, "weight", "id", "line_id", n=n)
