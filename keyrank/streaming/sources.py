@@ -78,10 +78,12 @@ def append_once(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id:
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
 }
 """State on disk with bounded memory.  Spark's default store holds every key in the heap of
-its task, which grows with the stream."""
+its task, which grows with the stream.  Each micro-batch writes its state out at its end: a
+changelog would leave it in memory, and the partitions that are done would take the memory
+of those at work, which then write in tiny pieces."""
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, trigger: dict | None) -> StreamingQuery:

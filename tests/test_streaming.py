@@ -263,3 +263,16 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, scratch)
     with open(os.path.join(ckpt, "offsets", "0")) as f:
         assert "RocksDBStateStoreProvider" in f.read()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_state_is_written_out_at_the_end_of_each_micro_batch(spark, run_dir):
+    landing, log, ckpt = f"{run_dir}/landing", f"{run_dir}/sizes", f"{run_dir}/ckpt"
+    for part in (0, 1):
+        spark.range(part * 50, part * 50 + 50).selectExpr(
+            "id AS point_id", "'k' AS series_key", "cast(id AS int) AS t", "1 AS v", "timestamp'2026-01-01' AS arrived_at"
+        ).write.parquet(f"{landing}/part={part}")
+        point_streams.start_group_sizes(spark, landing, log, ckpt).awaitTermination()
+    assert [tuple(r) for r in point_streams.group_sizes(spark, log).collect()] == [("k", 100)]
+    kept = [name for _, _, names in os.walk(f"{ckpt}/state") for name in names]
+    assert {"1.zip", "2.zip"} <= set(kept)
+    assert not [name for name in kept if name.endswith(".changelog")]
